@@ -124,3 +124,10 @@ class RoundStore:
     def save_info(self, k: int, info: dict) -> None:
         """Mark round ``k`` (written by :meth:`save` in this run) complete with its bookkeeping."""
         self._fs.write_text(f"{self._folders[k]}/{_MARKER}", json.dumps({"round": k, **info}))
+
+    def scratch(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a working table of this run below the job's folder and return it read back."""
+        folder = f"{self.base}/work-{name}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        self._written.append(folder)
+        return self.spark.read.parquet(folder)
