@@ -278,9 +278,9 @@ def _relaxation_sql(start: str, arcs: str = _USABLE_SQL, rounds: int = SQL_ROUND
     src_key = "s.source, " if keyed else ""
     d_key = "d.source, " if keyed else ""
     m_on = " AND m.source = d.source" if keyed else ""
-    ctes = [f"ua AS ({arcs})", f"d0 AS ({start})"]
+    ctes = [f"ua AS MATERIALIZED ({arcs})", f"d0 AS MATERIALIZED ({start})"]
     for k in range(1, rounds + 1):
-        ctes.append(f"""d{k} AS (
+        ctes.append(f"""d{k} AS MATERIALIZED (
   SELECT {d_key}d.id, least(d.dist, coalesce(m.c, 'inf'::DOUBLE)) AS dist
   FROM d{k - 1} d LEFT JOIN (
     SELECT {src_key}a.dst, min(s.dist + a.weight) AS c
