@@ -12,3 +12,12 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching exactly the table ``name``, whether it is one file or a folder of parts.
+
+    File streams need a folder or a glob; a single-alternative ``{...}`` is a
+    glob that matches only that name.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
