@@ -148,11 +148,16 @@ def minimize_dfa_from_files(spark: SparkSession, folder: str, output_dir: str |
 SQL_ROUNDS = 20
 
 
-def _refinement_ctes(rounds: int = SQL_ROUNDS, with_diversity: bool = False) -> str:
+_TABLE_TRANSITIONS_SQL = "SELECT DISTINCT src, symbol, dst FROM dfa_transitions"
+_TABLE_CLASSES_SQL = "SELECT DISTINCT state, cls FROM dfa_classes"
+
+
+def _refinement_ctes(rounds: int = SQL_ROUNDS, transitions: str = _TABLE_TRANSITIONS_SQL,
+                     classes: str = _TABLE_CLASSES_SQL) -> str:
     """CTEs ``p0`` .. ``p<rounds>`` of ``(state, block, n_succ)``."""
     parts = [
-        "t AS (SELECT DISTINCT src, symbol, dst FROM dfa_transitions)",
-        "c AS (SELECT DISTINCT state, cls FROM dfa_classes)",
+        f"t AS ({transitions})",
+        f"c AS ({classes})",
         "s AS (SELECT state FROM c UNION SELECT src FROM t UNION SELECT dst FROM t)",
         "p0 AS MATERIALIZED (SELECT s.state, min(s.state) OVER (PARTITION BY c.cls) AS block, "
         "1::BIGINT AS n_succ FROM s JOIN c ON c.state = s.state)",
@@ -267,3 +272,20 @@ SELECT x[1]::BIGINT AS src, x[2] AS symbol, x[3]::BIGINT AS dst FROM f
 WHERE len(x) >= 3 AND regexp_full_match(x[1], '-?[0-9]+') AND regexp_full_match(x[3], '-?[0-9]+')
   AND TRY_CAST(x[1] AS BIGINT) IS NOT NULL AND TRY_CAST(x[3] AS BIGINT) IS NOT NULL
 """
+
+# The automaton of the raw files: identical lines once, malformed lines and the
+# supervisor vertex -1 (with its edges) left out, the label after the last ':'.
+_FILE_TRANSITIONS_SQL = f"""
+SELECT DISTINCT src, symbol, dst
+FROM ({PARSE_EDGE_LINES_SQL.replace('FROM dfa_edge_lines', 'FROM (SELECT DISTINCT line FROM dfa_edge_lines)')})
+WHERE src <> -1 AND dst <> -1"""
+
+_FILE_CLASSES_SQL = f"""
+SELECT DISTINCT id AS state, string_split(attr, ':')[-1] AS cls
+FROM ({PARSE_VERTEX_LINES_SQL.replace('FROM dfa_vertex_lines', 'FROM (SELECT DISTINCT line FROM dfa_vertex_lines)')})
+WHERE id <> -1"""
+
+MINIMIZE_DFA_FROM_FILES_SQL = f"""
+{_refinement_ctes(SQL_ROUNDS, _FILE_TRANSITIONS_SQL, _FILE_CLASSES_SQL)}
+SELECT state, block AS cls FROM p{SQL_ROUNDS}
+"""
