@@ -119,19 +119,18 @@ def count_anagram_classes(lines: DataFrame, line_col: str = "line") -> DataFrame
 def anagram_groups(lines: DataFrame, min_words: int = 2, line_col: str = "line") -> DataFrame:
     """``(signature, n_words, words, n_occurrences)`` for signatures with ``min_words`` members.
 
-    The groups are counted first and only qualifying ones collect their member
-    list; a group's list is the output itself and is bounded by the
-    permutations of its signature.
+    One aggregation over the vocabulary (the word counts): member count,
+    occurrences and the member list per signature, then the filter. A
+    group's list is the output itself and is bounded by the distinct words
+    sharing its letters.
     """
     counted = with_signature(word_count(lines, line_col))
-    sizes = (counted.groupBy("signature")
-             .agg(F.count(F.lit(1)).alias("n_words"), F.sum("n").alias("n_occurrences"))
-             .where(F.col("n_words") >= min_words))
-    members = (counted.join(sizes.select("signature"), "signature", "left_semi")
-               .groupBy("signature")
-               .agg(F.sort_array(F.collect_list("word")).alias("words")))
-    return (sizes.join(members, "signature")
-            .select("signature", "n_words", "words", F.col("n_occurrences").cast("long")))
+    return (counted.groupBy("signature")
+            .agg(F.count(F.lit(1)).alias("n_words"),
+                 F.sort_array(F.collect_list("word")).alias("words"),
+                 F.sum("n").cast("long").alias("n_occurrences"))
+            .where(F.col("n_words") >= min_words)
+            .select("signature", "n_words", "words", "n_occurrences"))
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

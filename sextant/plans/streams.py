@@ -14,16 +14,17 @@ merged.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions import split_tokens
-from sextant.operators.rounds import _Files, input_identity
+from sextant.operators import text as text_ops
+from sextant.operators.rounds import input_identity
 from sextant.operators.upsert import CountTable
 from sextant.session import shared_root
 from sextant.sources.tables import read_table, table_glob, table_path
@@ -90,69 +91,84 @@ def streaming_line_search(spark: SparkSession, folder: str,
 
 # --- incremental merge -----------------------------------------------------------------
 
+_EPOCH = datetime.date(1970, 1, 1)
+
+
+def utc_day_number(ts: str = "file_time"):
+    """Days since 1970-01-01 of a timestamp, in UTC whatever the session time zone."""
+    return F.floor(F.unix_seconds(ts) / 86400)
+
+
+def utc_day(ts: str = "file_time"):
+    """The UTC calendar day of a timestamp as ``yyyy-MM-dd``."""
+    return F.date_format(F.date_from_unix_date(utc_day_number(ts).cast("int")), "yyyy-MM-dd")
+
+
+def _day_label(number: int) -> str:
+    return (_EPOCH + datetime.timedelta(days=number)).isoformat()
+
+
+def _day_number(label: str) -> int:
+    return (datetime.date.fromisoformat(label) - _EPOCH).days
+
+
 def daily_word_counts(lines: DataFrame) -> DataFrame:
     """``(day, word, n)``: token counts per UTC calendar day of ``file_time``."""
-    # The UTC calendar day from epoch seconds, whatever the session time zone.
-    day = F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds("file_time") / 86400).cast("int")),
-                        "yyyy-MM-dd").alias("day")
-    words = lines.select(day, F.explode(split_tokens("line")).alias("word"))
+    words = lines.select(utc_day().alias("day"), F.explode(split_tokens("line")).alias("word"))
     return words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def merge_daily_counts(table: CountTable, daily: DataFrame, days: Sequence[str],
+def _on_days(days: Sequence[str]):
+    """Rows whose ``file_time`` falls on one of ``days`` (UTC).
+
+    The span from the first day to the end of the last is a literal time
+    range that reaches the Parquet scan as a pushed filter; the exact day
+    test then runs per row.
+    """
+    first, last = min(days), max(days)
+    after = (datetime.date.fromisoformat(last) + datetime.timedelta(days=1)).isoformat()
+    span = ((F.col("file_time") >= F.lit(f"{first}T00:00:00Z").cast("timestamp"))
+            & (F.col("file_time") < F.lit(f"{after}T00:00:00Z").cast("timestamp")))
+    return span & utc_day_number().isin([_day_number(d) for d in days])
+
+
+def merge_daily_counts(table: CountTable, lines: DataFrame, days: Sequence[str],
                        days_per_commit: int | None = None) -> int:
-    """Merge the given days of ``daily`` into ``table``; returns the number of commits made.
+    """Merge the lines of the given UTC days into ``table``; returns the number of commits made.
 
     Days already in the table are skipped. ``days_per_commit`` groups days
     into one commit each (all pending days in one commit when None); a
     commit adds the summed counts of its days, which equals merging them one
-    after another.
+    after another. Each commit reads only its days' rows: the day test is a
+    ``file_time`` range, which reaches the Parquet scan as a pushed filter.
     """
     done = set(table.applied())
-    pending = sorted(d for d in days if d not in done)
+    pending = sorted(d for d in set(days) if d not in done)
     size = days_per_commit or max(len(pending), 1)
     commits = 0
     for i in range(0, len(pending), size):
         group = pending[i:i + size]
-        counts = (daily.where(F.col("day").isin(group)).groupBy("word")
-                  .agg(F.sum("n").cast("long").alias("n")))
+        counts = text_ops.word_count(lines.where(_on_days(group)))
         commits += bool(table.merge(counts, group))
     return commits
 
 
-def _staged_daily_counts(spark: SparkSession, daily: DataFrame, staging: str, identity: list) -> str:
-    """Folder of ``daily`` written partitioned by day; an earlier complete copy of the same input is reused."""
-    prefix = hashlib.sha256(json.dumps(identity, default=str).encode()).hexdigest()[:16]
-    fs = _Files(spark, staging)
-    for name in sorted(fs.children(staging)):
-        if name.startswith(prefix) and fs.exists(f"{staging}/{name}/_SUCCESS"):
-            return f"{staging}/{name}"
-    folder = f"{staging}/{prefix}-{uuid.uuid4().hex[:8]}"
-    daily.write.mode("errorifexists").partitionBy("day").parquet(folder)
-    return folder
-
-
 def upsert_word_counts(spark: SparkSession, folder: str, table_dir: str | None = None,
                        days_per_commit: int | None = None) -> DataFrame:
     """Merge the lines, batched by UTC day of file time, into a persistent word-count table.
 
     The table (``table_dir``, by default a folder in the shared folder named
     for the input) records the days it holds; running the job again, or with
-    more days in the input, merges only days not yet in it. The per-day
-    counts are computed in one pass and stored before merging, so each commit
-    reads only its own days' counts.
+    more days in the input, merges only days not yet in it. The day list comes
+    from a scan of ``file_time`` alone; the number of distinct days is bounded
+    by the calendar span of the data.
     """
     lines = read_table(spark, folder, "text_lines")
     if table_dir is None:
         table_dir = stream_folders(spark, "upsert_word_counts", table_path(folder, "text_lines"))[0]
     table = CountTable(spark, table_dir)
-    root = table_dir.rstrip("/")
-    daily = daily_word_counts(lines)
-    staged_dir = _staged_daily_counts(spark, daily, f"{root}-staging", input_identity(lines))
-    staged = spark.read.schema("word string, n bigint, day string").parquet(staged_dir)
-    # The day list is the staged table's partition folders: one entry per calendar day.
-    days = [r["day"] for r in staged.select("day").distinct().collect()]
-    merge_daily_counts(table, staged, days, days_per_commit)
+    days = [_day_label(r.d) for r in lines.select(utc_day_number().alias("d")).distinct().collect()]
+    merge_daily_counts(table, lines, days, days_per_commit)
     return table.read()
 
 

@@ -96,14 +96,14 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
 
 def test_daily_merge_is_idempotent(spark, small, tmp_path):
     lines = spark.read.parquet(f"{small}/text_lines.parquet")
-    daily = daily_word_counts(lines).cache()
+    daily = daily_word_counts(lines)
     days = sorted(r.day for r in daily.select("day").distinct().collect())
     table = CountTable(spark, str(tmp_path / "counts"))
     # Days in shuffled order, one commit each, then everything again.
     order = days[1::2] + days[0::2]
-    assert merge_daily_counts(table, daily, order[:5], days_per_commit=1) == 5
-    assert merge_daily_counts(table, daily, order, days_per_commit=3) > 0
-    assert merge_daily_counts(table, daily, order, days_per_commit=1) == 0
+    assert merge_daily_counts(table, lines, order[:5], days_per_commit=1) == 5
+    assert merge_daily_counts(table, lines, order, days_per_commit=3) > 0
+    assert merge_daily_counts(table, lines, order, days_per_commit=1) == 0
     first = daily.where(F.col("day") == days[0]).groupBy("word").agg(F.sum("n").alias("n"))
     assert table.merge(first, [days[0]]) is False
     assert bag(table.read().collect()) == bag(text.word_count(lines).collect())
