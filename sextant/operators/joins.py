@@ -40,10 +40,11 @@ class KeyedLookup:
         counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
         total = facts.count()
         self.threshold = hot_threshold(total, share, floor)
-        # At most total / threshold <= 1 / share keys.
-        self.hot_keys = (counts.where(F.col("c") >= self.threshold).select(key)
-                         .persist(StorageLevel.MEMORY_AND_DISK))
-        self.n_hot = self.hot_keys.count()
+        # At most total / threshold <= 1 / share keys, so the list is bounded.
+        hot = [tuple(r) for r in counts.where(F.col("c") >= self.threshold).select(key).collect()]
+        spark = facts.sparkSession
+        self.hot_keys = spark.createDataFrame(hot, facts.select(key).schema)
+        self.n_hot = len(hot)
         if self.n_hot:
             hot = F.broadcast(self.hot_keys)
             self.hot_facts = facts.join(hot, key, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
@@ -77,7 +78,7 @@ class KeyedLookup:
         return out
 
     def release(self) -> None:
-        for df in (self.hot_keys, self.hot_facts, self.cold_facts):
+        for df in (self.hot_facts, self.cold_facts):
             if df is not None:
                 df.unpersist()
 

@@ -65,14 +65,26 @@ class _Files:
         return int(st.getLen()), int(st.getModificationTime())
 
 
+# Up to this many input files, each one's size and modification time join the
+# identity; above it only the sorted names do, so a table of millions of files
+# costs one listing (which the scan already made) and no per-file calls.
+STATUS_FILES = 10_000
+
+
 def input_identity(*frames: DataFrame) -> list:
-    """Files (with size and modification time) read by the given DataFrames."""
+    """Files (with size and modification time) read by the given DataFrames.
+
+    Inputs are treated as immutable files: new data arrives as new files. For
+    large inputs the identity is the sorted file names alone.
+    """
     if not frames:
         return []
     spark = frames[0].sparkSession
     files = sorted({f for df in frames for f in df.inputFiles()})
     if not files:
         return [df.semanticHash() for df in frames]
+    if len(files) > STATUS_FILES:
+        return [hashlib.sha256("\n".join(files).encode()).hexdigest(), len(files)]
     fs = _Files(spark, files[0])
     return [[f, *fs.status(f)] for f in files]
 
