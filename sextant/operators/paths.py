@@ -146,13 +146,15 @@ def _doubling_finds_cycle(store: RoundStore, state: DataFrame, n_vertices: int,
 
 def shortest_paths(arcs: DataFrame, dist: DataFrame, *, max_rounds: int | None = None,
                    fail_on_negative_cycle: bool = True, with_source: bool = False,
-                   job: str = "shortest_paths", hot_floor: int = 1000,
+                   with_parent: bool = False, job: str = "shortest_paths", hot_floor: int = 1000,
                    check_from: int = 16) -> tuple[DataFrame, dict]:
     """Relax ``dist`` over usable ``arcs`` to a fixed point; return ``(table, info)``.
 
     ``table`` is ``(id, dist)``, plus ``source`` with ``with_source``: the
     starting vertex of the best walk, ties going to the smallest id (a
-    vertex with a finite start is its own candidate source). Every arc
+    vertex with a finite start is its own candidate source), and ``parent``
+    with ``with_parent``: the tail of the arc that last lowered the distance,
+    null for a vertex whose start was never beaten. Every arc
     endpoint gets a row even if ``dist`` misses it. ``info`` has ``rounds``
     and ``n_vertices``.
 
@@ -220,7 +222,7 @@ def shortest_paths(arcs: DataFrame, dist: DataFrame, *, max_rounds: int | None =
             state = store.save(k, nxt)
             n_changed = state.where("changed").count()
             store.save_info(k, {"n_vertices": n_vertices, "changed": n_changed})
-        out = ["id", "dist"] + (["source"] if with_source else [])
+        out = ["id", "dist"] + (["source"] if with_source else []) + (["parent"] if with_parent else [])
         return state.select(*out), {"rounds": k, "n_vertices": n_vertices}
     finally:
         if lookup is not None:

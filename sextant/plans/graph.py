@@ -200,6 +200,21 @@ def nearest_source(spark: SparkSession, folder: str, output_dir: str | None = No
     return dist.where(F.col("dist") < F.lit(paths.INF)).select("id", "source", "dist")
 
 
+def shortest_path_tree(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """``(id, parent, dist)`` for reachable vertices: the predecessor on one shortest walk.
+
+    ``parent`` is the tail of an arc ``parent -> id`` with
+    ``dist(parent) + weight = dist(id)``; it is null where the starting
+    distance is already the best. Following parents from any vertex reaches a
+    start vertex, so routes can be rebuilt. Fails on a reachable negative
+    cycle. Writes the unusable arcs to ``quarantine``.
+    """
+    run = job_folder(spark, "shortest_path_tree", output_dir)
+    write_table(paths.unusable_arcs(_arcs(spark, folder)), f"{run}/quarantine")
+    dist = _seeded_distances(spark, folder, "shortest_path_tree", with_parent=True)
+    return dist.where(F.col("dist") < F.lit(paths.INF)).select("id", "parent", "dist")
+
+
 def negative_cycle_check(spark: SparkSession, folder: str) -> DataFrame:
     """``(has_negative_cycle)``: whether a negative cycle is reachable from a finite start."""
     found = paths.has_negative_cycle(_arcs(spark, folder), _seeded_start(spark, folder))

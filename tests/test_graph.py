@@ -132,3 +132,28 @@ def test_generated_graph_is_reproducible(spark):
     dist, _ = paths.shortest_paths(paths.unit_weight_arcs(small.edges.select("src", "dst")),
                                    paths.source_distances(small.vertices, 2), job="t-gen")
     assert distances(dist)[2] == 0.0
+
+
+def test_shortest_path_tree_is_consistent(spark, small):
+    from sextant.plans import graph as graph_jobs
+
+    tree = {r.id: (r.parent, r.dist) for r in graph_jobs.shortest_path_tree(spark, small).collect()}
+    arcs = spark.read.parquet(f"{small}/arcs.parquet").where("weight IS NOT NULL AND NOT isnan(weight)")
+    best = {}
+    for r in arcs.collect():
+        best[(r.src, r.dst)] = min(best.get((r.src, r.dst), math.inf), r.weight)
+    starts = {r.id: r.d for r in spark.read.parquet(f"{small}/start_dist.parquet")
+              .groupBy("id").agg(F.min("dist").alias("d")).collect()}
+    for v, (parent, dist) in tree.items():
+        if parent is None:
+            assert starts.get(v) == dist
+        else:
+            assert tree[parent][1] + best[(parent, v)] == pytest.approx(dist)
+    # Following parents always ends at a start vertex.
+    for v in tree:
+        seen, u = set(), v
+        while tree[u][0] is not None:
+            assert u not in seen
+            seen.add(u)
+            u = tree[u][0]
+        assert u in starts
