@@ -122,6 +122,28 @@ class PregelError(RuntimeError):
     """The vertex program was still sending messages when the round cap was reached."""
 
 
+def _active_triplets(edges: DataFrame, state: DataFrame, attrs: list[str], active: str | None) -> DataFrame:
+    """Triplets of the edges allowed to send this round.
+
+    For ``out``, ``in`` and ``both`` the vertex side that must be active is
+    filtered before the join, so only edges next to the frontier are joined
+    at all; a small frontier is then a small join side that the planner can
+    broadcast instead of shuffling the edges.
+    """
+    cols = attrs + ["_active"]
+
+    def side(end: str, only_active: bool) -> DataFrame:
+        v = state.where("_active") if only_active else state
+        return v.select(F.col("id").alias(end), *[F.col(a).alias(f"{end}_{a}") for a in cols])
+
+    src_only = active in ("out", "both")
+    dst_only = active in ("in", "both")
+    trips = edges.join(side("src", src_only), "src").join(side("dst", dst_only), "dst")
+    if active == "either":
+        trips = trips.where(F.col("src__active") | F.col("dst__active"))
+    return trips
+
+
 def pregel(graph: Graph, value: str, initial_msg: Column | None,
            update: Callable[[Column, Column], Column],
            merge: Callable[[Column], Column],
@@ -170,16 +192,7 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
                 if fail_on_cap and state.where("_active").limit(1).count():
                     raise PregelError(f"still sending messages after {max_iter} rounds")
                 break
-            trips = triplets(Graph(state, edges), attrs + ["_active"], how="inner")
-            if k > 0:
-                if active == "either":
-                    trips = trips.where(F.col("src__active") | F.col("dst__active"))
-                elif active == "out":
-                    trips = trips.where(F.col("src__active"))
-                elif active == "in":
-                    trips = trips.where(F.col("dst__active"))
-                else:
-                    trips = trips.where(F.col("src__active") & F.col("dst__active"))
+            trips = _active_triplets(edges, state, attrs, active if k > 0 else None)
             msgs = aggregate_messages(trips, merge, to_dst, to_src)
             nxt = (state.drop("_active").join(msgs, "id", "left")
                    .withColumn(value, F.when(F.col("msg").isNotNull(), update(F.col(value), F.col("msg")))
