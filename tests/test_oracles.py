@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from sextant.operators.automata import AutomatonError
 from sextant.plans import automata, graph, streams, text
 from tests.conftest import bag, duck
 
@@ -85,7 +86,7 @@ def test_matches_duckdb_small(spark, small, name):
 
 # Jobs that must fail on the dirty copy (two classes for one state, two targets
 # for one (src, symbol)) are checked in test_automata instead.
-ODD_FAILING = {"minimize_dfa", "minimize_dfa_from_files", "refine_partition_rounds", "early_stop_partition",
+ODD_FAILING = {"minimize_dfa", "refine_partition_rounds", "early_stop_partition",
                "equivalence_class_sizes", "quotient_transitions", "refinement_class_counts", "dfa_class_report"}
 
 
@@ -94,3 +95,10 @@ def test_matches_duckdb_odd(spark, data_root, name):
     odd = f"{data_root}/odd"
     job, sql = CASES[name]
     assert bag(job(spark, odd).collect()) == bag(duck(odd, sql))
+
+
+@pytest.mark.parametrize("name", ["minimize_dfa", "refine_partition_rounds", "early_stop_partition",
+                                  "refinement_class_counts"])
+def test_nondeterministic_automaton_fails(spark, data_root, name):
+    with pytest.raises(AutomatonError):
+        CASES[name][0](spark, f"{data_root}/odd")
