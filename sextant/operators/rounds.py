@@ -27,7 +27,7 @@ _MARKER = "_ROUND.json"
 _ROUND_DIR = re.compile(r"round-(\d{6})-[0-9a-f]+$")
 
 
-class _Files:
+class HadoopFiles:
     """Small helper over the Hadoop file system of a path."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -85,7 +85,7 @@ def input_identity(*frames: DataFrame) -> list:
         return [df.semanticHash() for df in frames]
     if len(files) > STATUS_FILES:
         return [hashlib.sha256("\n".join(files).encode()).hexdigest(), len(files)]
-    fs = _Files(spark, files[0])
+    fs = HadoopFiles(spark, files[0])
     return [[f, *fs.status(f)] for f in files]
 
 
@@ -100,7 +100,7 @@ class RoundStore:
         digest = hashlib.sha256(json.dumps([job, key], sort_keys=True, default=str).encode()).hexdigest()[:20]
         self.spark = spark
         self.base = f"{(root or shared_root(spark) + '/sextant-rounds').rstrip('/')}/{job}/{digest}"
-        self._fs = _Files(spark, self.base)
+        self._fs = HadoopFiles(spark, self.base)
         self._written: list[str] = []
         self._folders: dict[int, str] = {}
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _check_needles(needles: Sequence[str]) -> list[str]:
+def check_needles(needles: Sequence[str]) -> list[str]:
     needles = list(needles)
     if not needles or any(not isinstance(n, str) or n == "" for n in needles):
         raise ValueError("needles must be non-empty strings")
@@ -24,7 +24,7 @@ def _check_needles(needles: Sequence[str]) -> list[str]:
 
 def filter_lines(lines: DataFrame, needle: str, line_col: str = "line") -> DataFrame:
     """Rows whose line contains ``needle``; all columns kept, repeats kept."""
-    _check_needles([needle])
+    check_needles([needle])
     return lines.where(F.col(line_col).contains(F.lit(needle)))
 
 
@@ -36,7 +36,7 @@ def match_lines(lines: DataFrame, needles: Sequence[str] = ("a", "B"),
     One scan: each line keeps the array of needles it contains and is
     exploded over it, so a line with two needles yields two rows.
     """
-    needles = _check_needles(needles)
+    needles = check_needles(needles)
     line = F.col(line_col)
     found = F.filter(F.array(*[F.lit(n) for n in needles]), lambda n: line.contains(n))
     return (lines.select(F.explode(found).alias("needle"), *keep))
@@ -58,13 +58,13 @@ def unpivot_counts(counted: DataFrame, needles: list[str], *keys: str) -> DataFr
 def count_matching_lines(lines: DataFrame, needles: Sequence[str] = ("a", "B"),
                          line_col: str = "line") -> DataFrame:
     """``(needle, n)``: matching rows per needle, zeros included, in one pass."""
-    needles = _check_needles(needles)
+    needles = check_needles(needles)
     return unpivot_counts(lines.agg(*_count_columns(needles, line_col)), needles)
 
 
 def match_counts_by(lines: DataFrame, needles: Sequence[str] = ("a", "B"),
                     key: str = "path", line_col: str = "line") -> DataFrame:
     """``(key, needle, n)`` for every distinct key and needle, zeros included."""
-    needles = _check_needles(needles)
+    needles = check_needles(needles)
     counted = lines.groupBy(key).agg(*_count_columns(needles, line_col))
     return unpivot_counts(counted, needles, key)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators.rounds import _Files
+from sextant.operators.rounds import HadoopFiles
 
 _MARKER = "_COMMIT.json"
 _VERSION_DIR = re.compile(r"v-(\d{9})-[0-9a-f]+$")
@@ -37,7 +37,7 @@ class CountTable:
         self.keys = list(keys)
         self.value = value
         self.schema = schema
-        self._fs = _Files(spark, self.folder)
+        self._fs = HadoopFiles(spark, self.folder)
 
     def _latest(self) -> tuple[int, str | None, list]:
         best = (0, None, [])

@@ -51,3 +51,13 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line)``: the lines of the text files at ``path``, blank lines kept."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_vertices(spark: SparkSession, path: str) -> DataFrame:
+    """``(line, id, attr, well_formed)`` for the ``id,attr`` vertex files at ``path``."""
+    return parse_vertex_lines(read_lines(spark, path))
+
+
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """``(line, src, symbol, dst, well_formed)`` for the ``src,symbol,dst`` edge files at ``path``."""
+    return parse_edge_lines(read_lines(spark, path))

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators.rounds import _Files
+from sextant.operators.rounds import HadoopFiles
 
 _BATCH_DIR = re.compile(r"batch-(\d{12})-[0-9a-f]+$")
 
@@ -28,7 +28,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._fs = _Files(spark, self.folder)
+        self._fs = HadoopFiles(spark, self.folder)
 
     def complete(self) -> dict[int, str]:
         """``{batch_id: folder}`` for every batch with a finished attempt (the first by name)."""

@@ -43,8 +43,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sextant.functions import anagram_signature, split_tokens, token_char_total, token_count
-from sextant.operators.rounds import _Files
-from sextant.operators.search import _check_needles
+from sextant.operators.rounds import HadoopFiles
+from sextant.operators.search import check_needles
 from sextant.streaming.sinks import BatchLog
 
 TEXT_LINES_SCHEMA = "path string, line_no bigint, line string, file_time timestamp"
@@ -106,7 +106,7 @@ def read_word_count(spark: SparkSession, sink: str) -> DataFrame:
 
 def match_count_stream(lines: DataFrame, needles: Sequence[str]) -> DataFrame:
     """One running row: ``n0, n1, ...``, the matching rows per needle so far."""
-    needles = _check_needles(needles)
+    needles = check_needles(needles)
     line = F.col("line")
     return lines.agg(*[F.count_if(line.contains(F.lit(n))).alias(f"n{i}") for i, n in enumerate(needles)])
 
@@ -121,7 +121,7 @@ def run_match_counts(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 def read_match_counts(spark: SparkSession, sink: str, needles: Sequence[str] = ("a", "B")) -> DataFrame:
     """``(needle, n)`` per needle, 0 for a needle never matched (or before any batch)."""
-    needles = _check_needles(needles)
+    needles = check_needles(needles)
     cols = ", ".join(f"n{i} bigint" for i in range(len(needles)))
     latest = (BatchLog(spark, sink).read(cols)
               .agg(*[F.max_by(f"n{i}", "batch_id").alias(f"n{i}") for i in range(len(needles))]))
@@ -215,7 +215,7 @@ def read_anagram_class_count(spark: SparkSession, sink: str) -> DataFrame:
 
 def line_search_stream(lines: DataFrame, needles: Sequence[str]) -> DataFrame:
     """``(needle, path, line_no, line)`` per arriving row and needle it contains."""
-    needles = _check_needles(needles)
+    needles = check_needles(needles)
     line = F.col("line")
     found = F.filter(F.array(*[F.lit(n) for n in needles]), lambda n: line.contains(n))
     return lines.select(F.explode(found).alias("needle"), "path", "line_no", "line")
@@ -237,7 +237,7 @@ def read_line_search(spark: SparkSession, sink: str) -> DataFrame:
 
 def _committed(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows a file sink has committed; its metadata log hides files of unfinished batches."""
-    if not _Files(spark, sink).exists(f"{sink.rstrip('/')}/_spark_metadata"):
+    if not HadoopFiles(spark, sink).exists(f"{sink.rstrip('/')}/_spark_metadata"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink)
 
