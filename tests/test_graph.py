@@ -12,7 +12,7 @@ from sextant.operators import graph, paths
 from sextant.sources.generators import lognormal_graph
 
 INF = math.inf
-# Six vertices and nine weighted arcs; the source is vertex 3.
+# A made-up graph for the test: six vertices and nine weighted arcs; the source is vertex 3.
 F2 = [(1, 2, 2.0), (1, 3, 4.0), (2, 3, 1.0), (2, 5, 7.0), (3, 4, 3.0), (3, 5, 1.0), (4, 6, 1.0),
       (5, 4, 2.0), (5, 6, 5.0)]
 

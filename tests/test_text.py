@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sextant.operators import search, text
 from tests.conftest import bag
 
-# Lines with a doubled space, a trailing space, an empty line and a line of spaces.
+# Made-up lines for the test: a doubled space, a trailing space, an empty line and a line of spaces.
 F1 = ["chien niche chine", "Bac a sable", "a  bac ", "", "   ", " Bob chien"]
 
 
