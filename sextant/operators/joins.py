@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sextant.sources.tables import literal_rows
+
 DEFAULT_SHARE = 1e-3
 # Rows below which a table is broadcast whole; about 8 bytes per key column.
 BROADCAST_ROWS = 2_000_000
@@ -43,7 +45,7 @@ class KeyedLookup:
         # At most total / threshold <= 1 / share keys, so the list is bounded.
         hot = [tuple(r) for r in counts.where(F.col("c") >= self.threshold).select(key).collect()]
         spark = facts.sparkSession
-        self.hot_keys = spark.createDataFrame(hot, facts.select(key).schema)
+        self.hot_keys = literal_rows(spark, hot, facts.select(key).schema)
         self.n_hot = len(hot)
         if self.n_hot:
             hot = F.broadcast(self.hot_keys)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.operators.rounds import HadoopFiles
+from sextant.sources.tables import literal_rows
 
 _MARKER = "_COMMIT.json"
 _VERSION_DIR = re.compile(r"v-(\d{9})-[0-9a-f]+$")
@@ -57,7 +58,7 @@ class CountTable:
         """The current table; empty before the first commit."""
         _, data, _ = self._latest()
         if data is None:
-            return self.spark.createDataFrame([], self.schema)
+            return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(data)
 
     def merge(self, counts: DataFrame, batch_ids: Sequence) -> bool:

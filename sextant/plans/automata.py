@@ -20,7 +20,7 @@ from sextant.operators import automata
 from sextant.session import job_folder
 from sextant.sources import delimited
 from sextant.sources.sinks import write_table, write_text
-from sextant.sources.tables import read_table
+from sextant.sources.tables import literal_rows, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +56,7 @@ def refinement_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(round, n_classes)`` for rounds 0..K, K being the first round adding no class."""
     t, c = _tables(spark, folder)
     _, counts = automata.refine_rounds(t, c, job="refinement_class_counts")
-    return spark.createDataFrame(counts, "round int, n_classes bigint")
+    return literal_rows(spark, counts, "round int, n_classes bigint")
 
 
 def successor_signatures(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from sextant.functions.formatting import double_text
 from sextant.operators import graph, paths
 from sextant.session import job_folder
 from sextant.sources.sinks import write_table, write_text
-from sextant.sources.tables import read_table
+from sextant.sources.tables import literal_rows, read_table
 
 DEFAULT_SOURCE = 1000003
 
@@ -218,7 +218,7 @@ def shortest_path_tree(spark: SparkSession, folder: str, output_dir: str | None
 def negative_cycle_check(spark: SparkSession, folder: str) -> DataFrame:
     """``(has_negative_cycle)``: whether a negative cycle is reachable from a finite start."""
     found = paths.has_negative_cycle(_arcs(spark, folder), _seeded_start(spark, folder))
-    return spark.createDataFrame([(found,)], "has_negative_cycle boolean")
+    return literal_rows(spark, [(found,)], "has_negative_cycle boolean")
 
 
 def reachability_summary(spark: SparkSession, folder: str) -> DataFrame:

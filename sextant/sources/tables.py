@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,3 +23,17 @@ def table_glob(folder: str, name: str) -> str:
     glob that matches only that name.
     """
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small table of driver-side values built from literals.
+
+    The rows become one literal array expanded in the plan, so no Python
+    worker is started and no data is shipped from Python; used for the few
+    scalars a job computes on the driver (check counts, round counts).
+    """
+    fields = (schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema).fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.operators.rounds import HadoopFiles
+from sextant.sources.tables import literal_rows
 
 _BATCH_DIR = re.compile(r"batch-(\d{12})-[0-9a-f]+$")
 
@@ -52,7 +53,7 @@ class BatchLog:
         """All written batches with a ``batch_id`` column; empty with ``schema`` when none."""
         done = self.complete()
         if not done:
-            return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
+            return literal_rows(self.spark, [], f"{schema}, batch_id bigint")
         # One scan of every written batch; the batch id is read back from the file path.
         batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d{12})-", 1).cast("long")
         return (self.spark.read.schema(schema).parquet(*done.values())

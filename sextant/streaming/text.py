@@ -45,6 +45,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sextant.functions import anagram_signature, split_tokens, token_char_total, token_count
 from sextant.operators.rounds import HadoopFiles
 from sextant.operators.search import check_needles
+from sextant.sources.tables import literal_rows
 from sextant.streaming.sinks import BatchLog
 
 TEXT_LINES_SCHEMA = "path string, line_no bigint, line string, file_time timestamp"
@@ -238,6 +239,6 @@ def read_line_search(spark: SparkSession, sink: str) -> DataFrame:
 def _committed(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows a file sink has committed; its metadata log hides files of unfinished batches."""
     if not HadoopFiles(spark, sink).exists(f"{sink.rstrip('/')}/_spark_metadata"):
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(sink)
 
