@@ -81,7 +81,10 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb_small(spark, small, name):
     job, sql = CASES[name]
-    assert bag(job(spark, small).collect()) == bag(duck(small, sql))
+    df = job(spark, small)
+    assert bag(df.collect()) == bag(duck(small, sql))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
 
 
 # Jobs that must fail on the dirty copy (two classes for one state, two targets
