@@ -211,6 +211,22 @@ WITH tokens AS ({TOKENS_SQL})
 SELECT path, word, count(*)::BIGINT AS n FROM tokens GROUP BY path, word
 """
 
+TOKENIZE_LINES_SQL = """
+WITH split AS (
+  SELECT path, line_no, CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                             ELSE string_split(rtrim(line, ' '), ' ') END AS words
+  FROM text_lines)
+SELECT path, line_no, (unnest(generate_series(1, len(words))) - 1)::INTEGER AS pos, unnest(words) AS word
+FROM split
+"""
+
+HEAVY_HITTER_WORDS_SQL = f"""
+WITH tokens AS ({TOKENS_SQL}),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM tokens GROUP BY word)
+SELECT word, n AS n_estimate FROM counts
+WHERE n >= 0.01::DOUBLE * (SELECT count(*) FROM tokens)
+"""
+
 TOKENS_PER_LINE_SQL = """
 SELECT path, line_no,
        (CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN 0

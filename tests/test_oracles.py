@@ -19,6 +19,8 @@ CASES = {
     "line_search_a_b": (text.line_search_a_b, text.MATCH_LINES_SQL),
     "load_text_lines": (text.load_text_lines, text.LOAD_TEXT_LINES_SQL),
     "tokens_per_line": (text.tokens_per_line, text.TOKENS_PER_LINE_SQL),
+    "tokenize_lines": (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
+    "heavy_hitter_words": (text.heavy_hitter_words, text.HEAVY_HITTER_WORDS_SQL),
     "word_length_histogram": (text.word_length_histogram, text.WORD_LENGTH_HISTOGRAM_SQL),
     "anagram_signatures": (text.anagram_signatures, text.ANAGRAM_SIGNATURES_SQL),
     "lines_containing": (text.lines_containing, text.LINES_CONTAINING_SQL),
