@@ -121,3 +121,16 @@ def test_top_k_and_approximations(spark, small):
     total = text.mean_word_length(lines).first().total_words
     heavy = {r.word for r in text.heavy_hitter_words(lines, 0.01).collect()}
     assert heavy == {r.word for r in text.word_count(lines).where(F.col("n") >= 0.01 * total).collect()}
+
+
+def test_length_quantiles_within_rank_error(spark, small):
+    lines = spark.read.parquet(f"{small}/text_lines.parquet")
+    lengths = sorted(r.length for r in text.words(lines).select(
+        text.utf16_length("word").alias("length")).collect())
+    total = len(lengths)
+    for r in text.approx_word_length_quantiles(lines, (0.5, 0.9, 0.99), accuracy=10000).collect():
+        # The reported length must sit at a rank within total / accuracy of q * total.
+        lo = sum(1 for x in lengths if x < r.length)
+        hi = sum(1 for x in lengths if x <= r.length)
+        target = r.q * total
+        assert lo - total / 10000 - 1 <= target <= hi + total / 10000 + 1
