@@ -227,12 +227,19 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.01, line_col: str = "l
             .select("word", F.col("n").alias("n_estimate")))
 
 
-def repeated_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows that occur more than once: ``columns`` plus ``n_extra``, the copies beyond the first."""
+def row_multiplicity(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(columns..., c)``: every distinct row with the number of times it occurs."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"))
+
+
+def repeated_rows(df: DataFrame, columns: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+    """Rows that occur more than once: ``columns`` plus ``n_extra``, the copies beyond the first.
+
+    ``counted`` may pass in :func:`row_multiplicity` already computed.
+    """
     cols = list(columns)
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
-            .where(F.col("c") > 1)
-            .select(*cols, (F.col("c") - 1).alias("n_extra")))
+    counted = counted if counted is not None else row_multiplicity(df, cols)
+    return counted.where(F.col("c") > 1).select(*cols, (F.col("c") - 1).alias("n_extra"))
 
 
 def checks_frame(counts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -246,15 +253,16 @@ def checks_frame(counts: DataFrame, names: Sequence[str]) -> DataFrame:
 def text_line_checks(lines: DataFrame, key: Sequence[str] = ("path", "line_no"),
                      line_col: str = "line",
                      columns: Sequence[str] = ("path", "line_no", "line", "file_time"),
-                     long_line: int = 10000) -> DataFrame:
+                     long_line: int = 10000, counted: DataFrame | None = None) -> DataFrame:
     """``(check, n)`` for the defects of a lines table, every check listed.
 
-    One shuffle groups identical rows; the per-line checks are evaluated once
-    per distinct row and weighted by its multiplicity, and a second, smaller
-    aggregation over the distinct rows counts positions holding different rows.
+    One shuffle groups identical rows (or ``counted`` passes them in); the
+    per-line checks are evaluated once per distinct row and weighted by its
+    multiplicity, and a second, smaller aggregation over the distinct rows
+    counts positions holding different rows.
     """
     line = F.col(line_col)
-    grouped = lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"))
+    grouped = counted if counted is not None else row_multiplicity(lines, columns)
     weighted = grouped.agg(
         F.sum(F.col("c") - 1).alias("repeated_row"),
         F.sum(F.when(line == "", F.col("c"))).alias("empty_line"),

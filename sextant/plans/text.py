@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,13 @@ def validate_text_lines(spark: SparkSession, folder: str, output_dir: str | None
     """Count each kind of defect; repeated rows are written to a quarantine table."""
     lines = text_lines(spark, folder)
     run = job_folder(spark, "validate_text_lines", output_dir)
-    write_table(text.repeated_rows(lines, LINE_COLUMNS), f"{run}/quarantine_repeated")
-    return write_table(text.text_line_checks(lines), f"{run}/checks")
+    # Identical rows are grouped once; the quarantine and every check read that grouping.
+    counted = text.row_multiplicity(lines, LINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(text.repeated_rows(lines, LINE_COLUMNS, counted), f"{run}/quarantine_repeated")
+        return write_table(text.text_line_checks(lines, counted=counted), f"{run}/checks")
+    finally:
+        counted.unpersist()
 
 
 # --- tokens ----------------------------------------------------------------
