@@ -157,3 +157,15 @@ def test_shortest_path_tree_is_consistent(spark, small):
             seen.add(u)
             u = tree[u][0]
         assert u in starts
+
+
+def test_plan_size_does_not_grow_with_rounds(spark):
+    def plan_length(n):
+        chain = [(i, i + 1, 1.0) for i in range(n)]
+        dist, info = paths.shortest_paths(arcs_df(spark, chain), start_df(spark, range(n + 1), 0),
+                                          job=f"t-plan-{n}")
+        assert info["rounds"] >= n
+        assert distances(dist)[n] == float(n)
+        return len(dist._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_length(30) <= plan_length(3) + 100

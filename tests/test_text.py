@@ -134,3 +134,9 @@ def test_length_quantiles_within_rank_error(spark, small):
         hi = sum(1 for x in lengths if x <= r.length)
         target = r.q * total
         assert lo - total / 10000 - 1 <= target <= hi + total / 10000 + 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    lines = spark.read.parquet(f"{small}/text_lines.parquet")
+    for op in (text.word_count, text.anagram_signatures, text.word_length_histogram):
+        assert bag(op(lines.repartition(7)).collect()) == bag(op(lines.coalesce(1)).collect())
