@@ -169,3 +169,37 @@ def test_plan_size_does_not_grow_with_rounds(spark):
         return len(dist._jdf.queryExecution().optimizedPlan().toString())
 
     assert plan_length(30) <= plan_length(3) + 100
+
+
+def test_reports_round_trip(spark, small):
+    from sextant.plans import graph as graph_jobs
+
+    # Every report line parses back to exactly the stored value.
+    dist = distances(graph_jobs.seeded_shortest_paths(spark, small))
+    lines = [r.report_line for r in graph_jobs.distance_report(spark, small).collect()]
+    parsed = {}
+    for line in lines:
+        assert line.startswith("(") and line.endswith(")")
+        vid, value = line[1:-1].split(",")
+        parsed[int(vid)] = float(value)
+    assert parsed == dist
+    arcs = spark.read.parquet(f"{small}/arcs.parquet").collect()
+    edges = [r.report_line for r in graph_jobs.edge_report(spark, small).collect()]
+
+    def key(src, dst, w):
+        return (src, dst, "null" if w is None else ("NaN" if math.isnan(w) else w))
+
+    back = []
+    for line in edges:
+        src, dst, w = line[len("Edge("):-1].split(",")
+        back.append(key(int(src), int(dst), None if w == "null" else float(w)))
+    assert sorted(back, key=str) == sorted((key(r.src, r.dst, r.weight) for r in arcs), key=str)
+
+
+def test_number_text_matches_the_jvm(spark):
+    from sextant.functions import double_text
+
+    values = [3.0, 4.25, 1e7, 9999999.0, 0.001, 0.0009, float("inf"), float("nan"), -0.5]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "d double")
+    got = [r.t for r in df.select(double_text("d", "null").alias("t")).collect()]
+    assert got == ["3.0", "4.25", "1.0E7", "9999999.0", "0.001", "9.0E-4", "Infinity", "NaN", "-0.5", "null"]
