@@ -86,6 +86,29 @@ def quotient_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return automata.quotient_transitions(t, partition)
 
 
+def minimization_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: states, transitions, equivalence classes and quotient transitions, and the state ratio.
+
+    ``n_states`` and ``n_transitions`` count the distinct automaton;
+    ``n_classes`` and ``n_quotient_transitions`` the minimized one;
+    ``state_ratio`` is ``n_classes / n_states`` (null without states).
+    """
+    t, c = _tables(spark, folder)
+    partition = automata.minimize(t, c, job="minimize_dfa")
+    quotient = automata.quotient_transitions(t, partition)
+    counts = (partition.select(F.lit("n_states").alias("k"))
+              .unionByName(partition.where(F.col("state") == F.col("cls")).select(F.lit("n_classes").alias("k")))
+              .unionByName(automata.distinct_transitions(t).select(F.lit("n_transitions").alias("k")))
+              .unionByName(quotient.select(F.lit("n_quotient_transitions").alias("k")))
+              .groupBy("k").count())
+    n = {r.k: r["count"] for r in counts.collect()}
+    states, classes = n.get("n_states", 0), n.get("n_classes", 0)
+    row = (states, n.get("n_transitions", 0), classes, n.get("n_quotient_transitions", 0),
+           classes / states if states else None)
+    return literal_rows(spark, [row], "n_states bigint, n_transitions bigint, n_classes bigint, "
+                                      "n_quotient_transitions bigint, state_ratio double")
+
+
 def dfa_class_report(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The classes as ``(state,cls)`` text lines, written as a text folder."""
     t, c = _tables(spark, folder)
@@ -289,3 +312,14 @@ MINIMIZE_DFA_FROM_FILES_SQL = f"""
 {_refinement_ctes(SQL_ROUNDS, _FILE_TRANSITIONS_SQL, _FILE_CLASSES_SQL)}
 SELECT state, block AS cls FROM p{SQL_ROUNDS}
 """
+
+MINIMIZATION_SUMMARY_SQL = f"""
+{_refinement_ctes()},
+q AS (SELECT DISTINCT a.block, t.symbol FROM t JOIN p{SQL_ROUNDS} a ON a.state = t.src)
+SELECT (SELECT count(*) FROM p{SQL_ROUNDS})::BIGINT AS n_states,
+       (SELECT count(*) FROM t)::BIGINT AS n_transitions,
+       (SELECT count(DISTINCT block) FROM p{SQL_ROUNDS})::BIGINT AS n_classes,
+       (SELECT count(*) FROM q)::BIGINT AS n_quotient_transitions,
+       (SELECT count(DISTINCT block) FROM p{SQL_ROUNDS})::DOUBLE
+         / nullif((SELECT count(*) FROM p{SQL_ROUNDS}), 0) AS state_ratio
+"""

@@ -57,6 +57,7 @@ CASES = {
     "quotient_transitions": (automata.quotient_transitions, automata.QUOTIENT_TRANSITIONS_SQL),
     "refinement_class_counts": (automata.refinement_class_counts, automata.REFINEMENT_CLASS_COUNTS_SQL),
     "dfa_class_report": (automata.dfa_class_report, automata.DFA_CLASS_REPORT_SQL),
+    "minimization_summary": (automata.minimization_summary, automata.MINIMIZATION_SUMMARY_SQL),
     "build_graph_vertices": (graph.build_graph_vertices, graph.BUILD_GRAPH_VERTICES_SQL),
     "edge_triplets": (graph.edge_triplets, graph.EDGE_TRIPLETS_SQL),
     "min_incoming_candidates": (graph.min_incoming_candidates, graph.MIN_INCOMING_CANDIDATES_SQL),
@@ -92,7 +93,8 @@ def test_matches_duckdb_small(spark, small, name):
 # Jobs that must fail on the dirty copy (two classes for one state, two targets
 # for one (src, symbol)) are checked in test_automata instead.
 ODD_FAILING = {"minimize_dfa", "refine_partition_rounds", "early_stop_partition",
-               "equivalence_class_sizes", "quotient_transitions", "refinement_class_counts", "dfa_class_report"}
+               "equivalence_class_sizes", "quotient_transitions", "refinement_class_counts", "dfa_class_report",
+               "minimization_summary"}
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - ODD_FAILING))
