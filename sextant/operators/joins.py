@@ -37,7 +37,8 @@ class KeyedLookup:
     by tail, transitions by target) pay for the split once.
     """
 
-    def __init__(self, facts: DataFrame, key: str, share: float = DEFAULT_SHARE, floor: int = 1000):
+    def __init__(self, facts: DataFrame, key: str, share: float = DEFAULT_SHARE, floor: int = 1000,
+                 persist: bool = True):
         self.key = key
         counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
         total = facts.count()
@@ -49,11 +50,16 @@ class KeyedLookup:
         self.n_hot = len(hot)
         if self.n_hot:
             hot = F.broadcast(self.hot_keys)
-            self.hot_facts = facts.join(hot, key, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-            self.cold_facts = facts.join(hot, key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+            self.hot_facts = facts.join(hot, key, "left_semi")
+            self.cold_facts = facts.join(hot, key, "left_anti")
         else:
             self.hot_facts = None
-            self.cold_facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+            self.cold_facts = facts
+        if persist:
+            # Loops join the same facts every round; a one-off join reads them once.
+            self.cold_facts = self.cold_facts.persist(StorageLevel.MEMORY_AND_DISK)
+            if self.hot_facts is not None:
+                self.hot_facts = self.hot_facts.persist(StorageLevel.MEMORY_AND_DISK)
         self.n_rows = total
 
     def join(self, table: DataFrame, table_key: str, table_rows: int | None = None,
