@@ -107,3 +107,24 @@ def test_daily_merge_is_idempotent(spark, small, tmp_path):
     first = daily.where(F.col("day") == days[0]).groupBy("word").agg(F.sum("n").alias("n"))
     assert table.merge(first, [days[0]]) is False
     assert bag(table.read().collect()) == bag(text.word_count(lines).collect())
+
+
+def test_hours_and_days_are_utc_in_any_session_time_zone(spark):
+    import datetime
+
+    from sextant.plans.streams import utc_day
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        # Made-up rows: 23:45 UTC on one day, and 00:15 UTC on the next.
+        rows = [("p", 1, "a b", datetime.datetime(2026, 1, 1, 23, 45, tzinfo=datetime.timezone.utc)),
+                ("p", 2, "a", datetime.datetime(2026, 1, 2, 0, 15, tzinfo=datetime.timezone.utc))]
+        lines = spark.createDataFrame(rows, st.TEXT_LINES_SCHEMA)
+        hours = st.hourly_partial_counts(lines).select(
+            F.unix_micros("window_start").alias("us"), "word", "n").collect()
+        assert bag(hours) == bag([(1767311100000000 - 45 * 60 * 1_000_000, "a", 1),
+                                  (1767311100000000 - 45 * 60 * 1_000_000, "b", 1),
+                                  (1767312000000000, "a", 1)])
+        assert sorted(r.d for r in lines.select(utc_day().alias("d")).collect()) == ["2026-01-01", "2026-01-02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
