@@ -128,3 +128,18 @@ def test_hours_and_days_are_utc_in_any_session_time_zone(spark):
         assert sorted(r.d for r in lines.select(utc_day().alias("d")).collect()) == ["2026-01-01", "2026-01-02"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_running_query_stopped_and_started_again(spark, tmp_path, landing):
+    lines, source, arrive = landing
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    arrive(1)
+    query = st.run_word_count(spark, source + "/*", sink, ckpt, available_now=False)
+    query.processAllAvailable()
+    query.stop()
+    for g in (0, 2, 3):
+        arrive(g)
+    query = st.run_word_count(spark, source + "/*", sink, ckpt, available_now=False)
+    query.processAllAvailable()
+    query.stop()
+    assert bag(st.read_word_count(spark, sink).collect()) == bag(text.word_count(lines).collect())
