@@ -203,3 +203,13 @@ def test_number_text_matches_the_jvm(spark):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "d double")
     got = [r.t for r in df.select(double_text("d", "null").alias("t")).collect()]
     assert got == ["3.0", "4.25", "1.0E7", "9999999.0", "0.001", "9.0E-4", "Infinity", "NaN", "-0.5", "null"]
+
+
+def test_generated_degrees_follow_the_log_normal_model(spark):
+    # log(degree) of accepted draws is a normal(4.0, 1.3) cut at log(n); check its mean and spread.
+    g = lognormal_graph(spark, 20000, seed=11)
+    stats = (g.vertices.where(F.col("out_degree") > 0)
+             .agg(F.avg(F.log(F.col("out_degree") + 0.5)).alias("m"),
+                  F.stddev(F.log(F.col("out_degree") + 0.5)).alias("s")).first())
+    assert 3.8 < stats.m < 4.2
+    assert 1.1 < stats.s < 1.5
