@@ -32,6 +32,7 @@ from sextant.operators.components import connected_components
 
 LOW_BITS = 2
 EVEN_BITS = 0x5555555555555555
+RARE = 64  # nodes that share a shingle, up to which their pairs are listed
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,7 +125,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                      .agg(F.min("id").alias("node"), F.first("keys").alias("keys"), F.first("bits").alias("bits")),
                      "dedup-classes")
 
-    in_band = classes.select("node", F.explode("keys").alias("key"))
+    in_band = classes.select("node", F.posexplode("keys").alias("band", "key"))
     shared = (in_band.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
               .where("first < last"))
     members = stored(in_band.join(shared, "key"), "dedup-members")
@@ -157,17 +158,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                              .distinct()), "dedup-links")
     found = connected_components(links)
 
-    labelled = (members.select("key", "node").join(found.withColumnRenamed("id", "node"), "node", "left")
-                .select("key", "node", F.coalesce("component", "node").alias("label")))
+    labelled = (members.select("band", "key", "node").join(found.withColumnRenamed("id", "node"), "node", "left")
+                .select("band", "key", "node", F.coalesce("component", "node").alias("label")))
     sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
     largest_first = Window.partitionBy("key").orderBy(F.desc("n"), "label")
     main = (sizes.withColumn("place", F.row_number().over(largest_first))
             .withColumn("labels", F.count(F.lit(1)).over(Window.partitionBy("key")))
             .where("place = 1 AND labels > 1").select("key", F.col("label").alias("main")))
     split = stored(labelled.join(main, "key"), "dedup-split")
-    x, y = split.where("label != main").alias("x"), split.alias("y")
-    apart = (x.join(y, F.expr("x.key = y.key AND x.label != y.label AND (y.label = y.main OR x.node < y.node)"))
-             .select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")).distinct())
+    nodes = split.select("node", "label").distinct()
+    shingles = sets.join(nodes, "node").select("node", "label", F.size("shingles").alias("size"),
+                                               F.explode("shingles").alias("shingle"))
+    seldom = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= RARE).drop("n")
+    rare = stored(shingles.join(seldom, "shingle"), "dedup-rare")
+
+    def pairs(x: DataFrame, y: DataFrame, condition: str) -> DataFrame:
+        """Pairs of different components whose sizes allow a link."""
+        x, y = x.alias("x"), y.alias("y")
+        fitting = f"x.label != y.label AND {percent} * greatest(x.size, y.size) <= 100 * least(x.size, y.size)"
+        return x.join(y, F.expr(f"{condition} AND {fitting}")).select(
+            F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")).distinct()
+
+    sizes = (sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("size"))
+             .join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("rare")), "node", "left")
+             .select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("frequent")))
+    enough = f"{100 + percent} * {{}} >= {percent} * ({{}})"
+    open_members = split.join(sizes, "node")
+    smallest = open_members.groupBy("key").agg(F.min("size").alias("smallest"))
+    open_members = stored(open_members.join(smallest, "key").where(enough.format("frequent", "size + smallest"))
+                          .join(classes.select("node", "keys"), "node"), "dedup-open")
+    # A pair that shares several buckets is listed by the first of them.
+    earlier = "exists(zip_with(slice(x.keys, 1, x.band), slice(y.keys, 1, x.band), (p, q) -> p = q), same -> same)"
+    apart = pairs(rare, rare, "x.shingle = y.shingle AND x.node < y.node").union(
+        pairs(open_members.where("label != main"), open_members,
+              "x.key = y.key AND (y.label = y.main OR x.node < y.node) AND "
+              + enough.format("least(x.frequent, y.frequent)", "x.size + y.size") + f" AND NOT {earlier}")).distinct()
     more = stored(confirmed(apart), "dedup-more-links")
     if more.take(1):
         found = connected_components(links.union(more))
