@@ -148,7 +148,7 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
            update: Callable[[Column, Column], Column],
            merge: Callable[[Column], Column],
            to_dst: Column | None = None, to_src: Column | None = None,
-           active: str = "either", max_iter: int = 100, fail_on_cap: bool = False,
+           active: str = "either", max_iter: int = 100, fail_on_cap: bool = True,
            job: str = "pregel") -> tuple[DataFrame, int]:
     """Run a vertex program; return ``(vertices, rounds)``.
 
@@ -164,8 +164,8 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
     After the first round an edge sends only if its source (``"out"``), its
     destination (``"in"``), either end (``"either"``) or both ends
     (``"both"``) received a message in the previous round. The loop ends when
-    no message is sent or after ``max_iter`` rounds (an error with
-    ``fail_on_cap``); ``rounds`` counts the rounds that delivered messages.
+    no message is sent or after ``max_iter`` rounds (an error unless
+    ``fail_on_cap`` is false); ``rounds`` counts the rounds that delivered messages.
     Each round's vertices are stored in the shared folder and a rerun over
     the same inputs resumes. Runs eagerly.
     """
@@ -176,8 +176,8 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
     if initial_msg is not None:
         v0 = v0.withColumn(value, update(F.col(value), initial_msg))
     v0 = v0.withColumn("_active", F.lit(True))
-    key = [value, str(initial_msg), str(to_dst), str(to_src), active, max_iter,
-           input_identity(graph.vertices, graph.edges)]
+    program = [to_dst, to_src, merge(F.col("msg")), update(F.col(value), F.col("msg"))]
+    key = [value, *map(str, program), active, input_identity(v0, graph.edges)]
     store = RoundStore(spark, job, key)
     edges = graph.edges.persist(StorageLevel.MEMORY_AND_DISK)
     attrs = [c for c in graph.vertices.columns if c != "id"]

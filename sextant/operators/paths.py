@@ -169,7 +169,7 @@ def shortest_paths(arcs: DataFrame, dist: DataFrame, *, max_rounds: int | None =
     usable = usable_arcs(arcs)
     label = _label(with_source)
     key = [max_rounds, fail_on_negative_cycle, with_source,
-           input_identity(arcs, dist), usable.semanticHash(), dist.semanticHash()]
+           input_identity(usable, dist)]
     store = RoundStore(spark, job, key)
     start = _complete(dist, usable)
     source_col = (F.when(F.col("dist") < F.lit(INF), F.col("id")).cast("long").alias("source")

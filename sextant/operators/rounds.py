@@ -20,6 +20,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sextant.session import shared_root
 
@@ -60,33 +61,20 @@ class HadoopFiles:
         finally:
             stream.close()
 
-    def status(self, path: str) -> tuple[int, int]:
-        st = self._fs.getFileStatus(self._p(path))
-        return int(st.getLen()), int(st.getModificationTime())
-
-
-# Up to this many input files, each one's size and modification time join the
-# identity; above it only the sorted names do, so a table of millions of files
-# costs one listing (which the scan already made) and no per-file calls.
-STATUS_FILES = 10_000
-
 
 def input_identity(*frames: DataFrame) -> list:
-    """Files (with size and modification time) read by the given DataFrames.
+    """Row count and content hash of each DataFrame, the same in every process.
 
-    Inputs are treated as immutable files: new data arrives as new files. For
-    large inputs the identity is the sorted file names alone.
+    Two tables share an identity only if they hold the same rows, in any order, so
+    a filtered table, other starting values or a file replaced under its old name
+    all count as other inputs. Costs one scan of each table.
     """
-    if not frames:
-        return []
-    spark = frames[0].sparkSession
-    files = sorted({f for df in frames for f in df.inputFiles()})
-    if not files:
-        return [df.semanticHash() for df in frames]
-    if len(files) > STATUS_FILES:
-        return [hashlib.sha256("\n".join(files).encode()).hexdigest(), len(files)]
-    fs = HadoopFiles(spark, files[0])
-    return [[f, *fs.status(f)] for f in files]
+    out = []
+    for df in frames:
+        columns = sorted(df.columns)
+        sums = [F.sum(F.xxhash64(*columns, F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+        out.append([columns, *map(str, df.agg(F.count(F.lit(1)), *sums).first())])
+    return out
 
 
 class RoundStore:

@@ -1,14 +1,12 @@
-"""A keyed count table that batches are merged into, each batch exactly once.
+"""A count table kept by part, in which a part whose input changed is counted anew.
 
 The table lives in a folder as numbered versions. A commit writes a whole new
-version, ``v-<n>-<id>/data``, then its ``_COMMIT.json`` marker listing every
-batch id merged so far; readers take the highest committed version. Merging a
-batch adds its counts to the stored rows of its keys and inserts new keys
-(one union and one aggregation, partially aggregated before the shuffle).
-A batch id already listed is skipped, so replaying a batch after a failure
-changes nothing, and a commit that died before its marker is ignored.
-Versions are never replaced or removed, which also keeps earlier states
-readable. One writer at a time is assumed.
+version, ``v-<n>-<id>/data``, then its ``_COMMIT.json`` marker with the input
+version of every part; readers take the highest committed version. A part is
+replaced as a whole, so replaying it after a failure changes nothing, rows that
+arrive late for a known part are counted exactly once, and a commit that died
+before its marker is ignored. Versions are never changed or removed, which also
+keeps earlier states readable. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,58 +25,37 @@ _MARKER = "_COMMIT.json"
 _VERSION_DIR = re.compile(r"v-(\d{9})-[0-9a-f]+$")
 
 
-class CountTable:
-    """Counts ``value`` per ``keys``, stored in ``folder``."""
+class PartTable:
+    """Rows of ``schema`` in ``folder``, kept by the string column ``part``."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ("word",),
-                 value: str = "n", schema: str = "word string, n bigint"):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.keys = list(keys)
-        self.value = value
-        self.schema = schema
+    def __init__(self, spark: SparkSession, folder: str, part: str, schema: str):
+        self.spark, self.folder, self.part, self.schema = spark, folder.rstrip("/"), part, schema
         self._fs = HadoopFiles(spark, self.folder)
 
-    def _latest(self) -> tuple[int, str | None, list]:
-        best = (0, None, [])
+    def _latest(self) -> tuple[int, str | None, dict[str, str]]:
+        best = (0, None, {})
         for name in self._fs.children(self.folder):
             m = _VERSION_DIR.match(name)
             marker = f"{self.folder}/{name}/{_MARKER}"
             if m and int(m.group(1)) > best[0] and self._fs.exists(marker):
-                info = json.loads(self._fs.read_text(marker))
-                best = (int(m.group(1)), f"{self.folder}/{name}/data", info["applied"])
+                best = (int(m.group(1)), f"{self.folder}/{name}/data", json.loads(self._fs.read_text(marker)))
         return best
 
-    def applied(self) -> list:
-        """Batch ids merged into the current version."""
+    def parts(self) -> dict[str, str]:
+        """Input version of every part in the table."""
         return self._latest()[2]
 
     def read(self) -> DataFrame:
         """The current table; empty before the first commit."""
-        _, data, _ = self._latest()
+        data = self._latest()[1]
         if data is None:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(data)
 
-    def merge(self, counts: DataFrame, batch_ids: Sequence) -> bool:
-        """Merge ``counts`` (rows of ``keys`` and ``value``) as the batches ``batch_ids``.
-
-        ``counts`` must hold exactly the rows of those batches. Returns False,
-        writing nothing, when every id is already merged; merging only some of
-        a call's ids is refused, since their rows cannot be told apart here.
-        """
-        version, data, applied = self._latest()
-        done = set(map(str, applied))
-        ids = [str(b) for b in batch_ids]
-        fresh = [b for b in ids if b not in done]
-        if not fresh:
-            return False
-        if len(fresh) != len(ids):
-            raise ValueError(f"batches {sorted(set(ids) - set(fresh))} are already merged")
-        current = self.read()
-        merged = (current.unionByName(counts.select(*self.keys, self.value))
-                  .groupBy(*self.keys).agg(F.sum(self.value).cast("long").alias(self.value)))
-        folder = f"{self.folder}/v-{version + 1:09d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{folder}/data")
-        self._fs.write_text(f"{folder}/{_MARKER}", json.dumps({"applied": sorted(done | set(fresh))}))
-        return True
+    def replace(self, rows: DataFrame, versions: dict[str, str]) -> None:
+        """Put ``rows`` in the place of all rows of the parts in ``versions``."""
+        number, _, known = self._latest()
+        kept = self.read().where(~F.col(self.part).isin(list(versions)))
+        folder = f"{self.folder}/v-{number + 1:09d}-{uuid.uuid4().hex[:8]}"
+        kept.unionByName(rows).write.mode("errorifexists").parquet(f"{folder}/data")
+        self._fs.write_text(f"{folder}/{_MARKER}", json.dumps({**known, **versions}))

@@ -158,12 +158,18 @@ def minimize_dfa_from_files(spark: SparkSession, folder: str, output_dir: str |
                             max_rounds: int = 100) -> DataFrame:
     """Equivalence classes of the automaton in the raw vertex and edge files.
 
-    Fails if classes still split after ``max_rounds`` rounds.
+    Malformed lines take no part and are written to the tables ``vertex_quarantine``
+    and ``edge_quarantine`` of the run. Fails if classes still split after
+    ``max_rounds`` rounds.
     """
-    t, c = automaton_from_lines(read_table(spark, folder, "dfa_vertex_lines"),
-                                read_table(spark, folder, "dfa_edge_lines"))
+    run = job_folder(spark, "minimize_dfa_from_files", output_dir)
+    vertex_lines, edge_lines = (read_table(spark, folder, name) for name in ("dfa_vertex_lines", "dfa_edge_lines"))
+    for lines, parse, name in ((vertex_lines, delimited.parse_vertex_lines, "vertex_quarantine"),
+                               (edge_lines, delimited.parse_edge_lines, "edge_quarantine")):
+        write_table(parse(lines).where(~F.col("well_formed")).select("line"), f"{run}/{name}")
+    t, c = automaton_from_lines(vertex_lines, edge_lines)
     partition = automata.minimize(t, c, max_rounds=max_rounds, job="minimize_dfa_from_files")
-    return write_table(partition, f"{job_folder(spark, 'minimize_dfa_from_files', output_dir)}/classes")
+    return write_table(partition, f"{run}/classes")
 
 
 # --- DuckDB statements -------------------------------------------------------------

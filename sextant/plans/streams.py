@@ -23,17 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions import split_tokens
-from sextant.operators import text as text_ops
-from sextant.operators.rounds import input_identity
-from sextant.operators.upsert import CountTable
+from sextant.operators.upsert import PartTable
 from sextant.session import shared_root
 from sextant.sources.tables import read_table, table_glob, table_path
 from sextant.streaming import text as streams
 
 
 def stream_folders(spark: SparkSession, job: str, source: str, *params) -> tuple[str, str]:
-    """``(sink, checkpoint)`` of ``job`` over ``source``: the same for the same input and parameters."""
-    key = [job, input_identity(spark.read.parquet(source)), list(params)]
+    """``(sink, checkpoint)`` of ``job`` over the location ``source``.
+
+    They stay the same when files arrive there, so a rerun takes up only the new ones.
+    """
+    key = [job, source, list(params)]
     digest = hashlib.sha256(json.dumps(key, default=str).encode()).hexdigest()[:20]
     base = f"{shared_root(spark)}/sextant-streams/{job}/{digest}"
     return f"{base}/sink", f"{base}/checkpoint"
@@ -132,44 +133,36 @@ def _on_days(days: Sequence[str]):
     return span & utc_day_number().isin([_day_number(d) for d in days])
 
 
-def merge_daily_counts(table: CountTable, lines: DataFrame, days: Sequence[str],
-                       days_per_commit: int | None = None) -> int:
-    """Merge the lines of the given UTC days into ``table``; returns the number of commits made.
+def merge_daily_counts(table: PartTable, lines: DataFrame) -> list[str]:
+    """Bring the daily counts in ``table`` up to date with ``lines``; returns the days counted.
 
-    Days already in the table are skipped. ``days_per_commit`` groups days
-    into one commit each (all pending days in one commit when None); a
-    commit adds the summed counts of its days, which equals merging them one
-    after another. Each commit reads only its days' rows: the day test is a
-    ``file_time`` range, which reaches the Parquet scan as a pushed filter.
+    A day is counted if it is new or its rows have changed since, which a hash of
+    their file names and line numbers tells. The day test is a ``file_time`` range
+    that reaches the Parquet scan as a pushed filter.
     """
-    done = set(table.applied())
-    pending = sorted(d for d in set(days) if d not in done)
-    size = days_per_commit or max(len(pending), 1)
-    commits = 0
-    for i in range(0, len(pending), size):
-        group = pending[i:i + size]
-        counts = text_ops.word_count(lines.where(_on_days(group)))
-        commits += bool(table.merge(counts, group))
-    return commits
-
-
-def upsert_word_counts(spark: SparkSession, folder: str, table_dir: str | None = None,
-                       days_per_commit: int | None = None) -> DataFrame:
+    rows = F.sum(F.xxhash64("path", "line_no").cast("decimal(38,0)"))
+    found = lines.groupBy(utc_day_number().alias("d")).agg(F.count(F.lit(1)).alias("n"), rows.alias("h")).collect()
+    known = table.parts()
+    versions = {_day_label(r.d): f"{r.n}:{r.h}" for r in found}
+    changed = {day: v for day, v in versions.items() if known.get(day) != v}
+    if changed:
+        table.replace(daily_word_counts(lines.where(_on_days(list(changed)))), changed)
+    return sorted(changed)
+
+
+def upsert_word_counts(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Merge the lines, batched by UTC day of file time, into a persistent word-count table.
 
-    The table (``table_dir``, by default a folder in the shared folder named
-    for the input) records the days it holds; running the job again, or with
-    more days in the input, merges only days not yet in it. The day list comes
-    from a scan of ``file_time`` alone; the number of distinct days is bounded
-    by the calendar span of the data.
+    The table (``table_dir``, by default a folder in the shared folder named for the
+    input's location) holds the counts of each day. Running the job again counts only
+    days that are new or got more rows, so late files are added exactly once. The
+    number of days is bounded by the calendar span of the data.
     """
-    lines = read_table(spark, folder, "text_lines")
     if table_dir is None:
         table_dir = stream_folders(spark, "upsert_word_counts", table_path(folder, "text_lines"))[0]
-    table = CountTable(spark, table_dir)
-    days = [_day_label(r.d) for r in lines.select(utc_day_number().alias("d")).distinct().collect()]
-    merge_daily_counts(table, lines, days, days_per_commit)
-    return table.read()
+    table = PartTable(spark, table_dir, "day", "day string, word string, n bigint")
+    merge_daily_counts(table, read_table(spark, folder, "text_lines"))
+    return table.read().groupBy("word").agg(F.sum("n").alias("n"))
 
 
 # --- DuckDB statements of the same results --------------------------------------------

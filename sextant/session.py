@@ -38,9 +38,9 @@ def shared_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is read first; a directory set through
     ``SparkContext.setCheckpointDir`` comes next (its parent, since Spark
-    appends a per-application subfolder). A session with neither uses
-    ``<spark.sql.warehouse.dir>/_sextant``, the location the session already
-    names for durable tables. Iterative jobs keep their completed rounds here
+    appends a per-application subfolder). A local session with neither uses
+    ``<spark.sql.warehouse.dir>/_sextant``; on a cluster that may be a disk of one
+    machine, so a missing setting is an error there. Iterative jobs keep their completed rounds here
     so that a rerun resumes instead of starting over, and publishing jobs write
     below it unless given an explicit folder.
     """
@@ -50,6 +50,9 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sextant"
     return root.rstrip("/")
 

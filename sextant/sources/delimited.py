@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ID = r"^-?[0-9]+$"
+_ID = r"^-?[0-9]+\z"  # unlike $, \z does not pass over a final line break
 
 
 def _fields(line: Column) -> Column:

@@ -10,9 +10,10 @@ import pytest
 from sextant.operators import automata
 from sextant.plans.automata import automaton_from_lines
 
-# A made-up automaton for the test: four states over a and b; state 3 alone starts in class 1.
-F3 = [(0, "a", 0), (0, "b", 3), (1, "a", 1), (1, "b", 2), (2, "a", 2), (2, "b", 3), (3, "a", 3), (3, "b", 1)]
-F3_CLASSES = [(0, 0), (1, 0), (2, 0), (3, 1)]
+# Two copies (1, 2 and 3, 4) of one half of an automaton, both entered from state 0.
+F3 = [(0, "a", 1), (0, "b", 3), (1, "a", 2), (1, "b", 1), (2, "a", 0), (2, "b", 2), (3, "a", 4), (3, "b", 3),
+      (4, "a", 0), (4, "b", 4)]
+F3_CLASSES = [(0, 0), (1, 0), (2, 1), (3, 0), (4, 1)]
 
 
 def tables(spark, transitions, classes):
@@ -28,14 +29,14 @@ def blocks(df):
     return sorted(sorted(m) for m in groups.values())
 
 
-def test_four_state_automaton(spark):
+def test_equal_halves_are_merged(spark):
     t, c = tables(spark, F3, F3_CLASSES)
-    assert blocks(automata.minimize(t, c, job="t-f3")) == [[0, 2], [1], [3]]
+    assert blocks(automata.minimize(t, c, job="t-f3")) == [[0], [1, 3], [2, 4]]
     sig = {r.state: [tuple(x) for x in r.sig] for r in automata.successor_signatures(t, c).collect()}
-    assert sig == {0: [("a", 0), ("b", 1)], 1: [("a", 0), ("b", 0)], 2: [("a", 0), ("b", 1)],
-                   3: [("a", 1), ("b", 0)]}
+    assert sig == {0: [("a", 0), ("b", 0)], 1: [("a", 1), ("b", 0)], 2: [("a", 0), ("b", 1)],
+                   3: [("a", 1), ("b", 0)], 4: [("a", 0), ("b", 1)]}
     div = {r.state: (r.n_succ, r.changed) for r in automata.successor_diversity(t, c).collect()}
-    assert div == {0: (2, True), 1: (1, False), 2: (2, True), 3: (2, True)}
+    assert div == {0: (1, False), 1: (2, True), 2: (2, True), 3: (2, True), 4: (2, True)}
 
 
 def test_chain_exposes_the_early_stop(spark):
@@ -58,7 +59,7 @@ def test_missing_transition_differs_from_any(spark):
 
 
 def test_invalid_automata_are_refused(spark):
-    t, c = tables(spark, F3 + [(0, "a", 1)], F3_CLASSES)
+    t, c = tables(spark, F3 + [(0, "a", 2)], F3_CLASSES)
     with pytest.raises(automata.AutomatonError):
         automata.minimize(t, c, job="t-bad-1")
     t, c = tables(spark, F3, F3_CLASSES + [(0, 1)])
@@ -96,20 +97,30 @@ def test_against_word_enumeration(spark, seed):
 
 def test_from_files_with_and_without_supervisor(spark):
     vertex_lines = [f"{q},{'2:1:' if q % 2 else ''}{k}" for q, k in F3_CLASSES]
-    edge_lines = [f"{s},{a},{d}" for s, a, d in F3] + ["1,b,2,extra", "", "0,a", "x,a,1", "0,a,"]
+    edge_lines = [f"{s},{a},{d}" for s, a, d in F3] + ["1,b,1,extra", "", "0,a", "x,a,1", "0,a,", "0,a,7\r"]
     supervisor_v = ["-1,0"]
-    supervisor_e = [f"-1,x,{q}" for q in range(4)] + [f"{q},x,-1" for q in range(4)]
+    supervisor_e = [f"-1,x,{q}" for q in range(5)] + [f"{q},x,-1" for q in range(5)]
     for extra_v, extra_e in [([], []), (supervisor_v, supervisor_e)]:
         v = spark.createDataFrame([(x,) for x in vertex_lines + extra_v], "line string")
         e = spark.createDataFrame([(x,) for x in edge_lines + extra_e], "line string")
         t, c = automaton_from_lines(v, e)
-        assert blocks(automata.minimize(t, c, job=f"t-files-{len(extra_v)}")) == [[0, 2], [1], [3]]
+        assert blocks(automata.minimize(t, c, job=f"t-files-{len(extra_v)}")) == [[0], [1, 3], [2, 4]]
 
 
 def test_quotient_and_sizes(spark):
     t, c = tables(spark, F3, F3_CLASSES)
     part = automata.minimize(t, c, job="t-quot")
     quot = {(r.src_cls, r.symbol): r.dst_cls for r in automata.quotient_transitions(t, part).collect()}
-    assert quot == {(0, "a"): 0, (0, "b"): 3, (1, "a"): 1, (1, "b"): 0, (3, "a"): 3, (3, "b"): 1}
+    assert quot == {(0, "a"): 1, (0, "b"): 1, (1, "a"): 2, (1, "b"): 1, (2, "a"): 0, (2, "b"): 2}
     sizes = {r.cls: (r.n_states, r.initial_cls) for r in automata.class_sizes(part, c).collect()}
-    assert sizes == {0: (2, 0), 1: (1, 0), 3: (1, 1)}
+    assert sizes == {0: (1, 0), 1: (2, 0), 2: (2, 1)}
+
+
+def test_round_cap_and_stored_rounds(spark):
+    # A chain that is stable after three rounds; one round less must be refused.
+    t, c = tables(spark, [(q, "a", min(q + 1, 4)) for q in range(5)], [(q, int(q == 4)) for q in range(5)])
+    assert len(blocks(automata.minimize(t, c, max_rounds=3, job="t-cap"))) == 5
+    with pytest.raises(automata.AutomatonError):
+        automata.minimize(t, c, max_rounds=2, job="t-cap")
+    # The same tables with rows left out are another input, whatever was stored before.
+    assert blocks(automata.minimize(t.where("src > 2"), c.where("state > 2"), max_rounds=3, job="t-cap")) == [[3], [4]]

@@ -12,9 +12,8 @@ from sextant.operators import graph, paths
 from sextant.sources.generators import lognormal_graph
 
 INF = math.inf
-# A made-up graph for the test: six vertices and nine weighted arcs; the source is vertex 3.
-F2 = [(1, 2, 2.0), (1, 3, 4.0), (2, 3, 1.0), (2, 5, 7.0), (3, 4, 3.0), (3, 5, 1.0), (4, 6, 1.0),
-      (5, 4, 2.0), (5, 6, 5.0)]
+# Six vertices in a loop with shortcuts; nothing leads to vertex 6.
+F2 = [(1, 2, 4.0), (1, 3, 2.0), (2, 4, 1.5), (3, 2, 1.0), (3, 4, 6.0), (4, 5, 0.5), (5, 3, 2.5), (6, 1, 3.0)]
 
 
 def arcs_df(spark, rows):
@@ -32,23 +31,23 @@ def distances(df):
 def test_one_round_and_fixed_point(spark):
     arcs, start = arcs_df(spark, F2), start_df(spark, range(1, 7), 3)
     once = {r.id: (r.dist, r.changed) for r in paths.relax_once(arcs, start).collect()}
-    assert once == {1: (INF, False), 2: (INF, False), 3: (0.0, False), 4: (3.0, True), 5: (1.0, True),
+    assert once == {1: (INF, False), 2: (1.0, True), 3: (0.0, False), 4: (6.0, True), 5: (INF, False),
                     6: (INF, False)}
     dist, info = paths.shortest_paths(arcs, start, job="t-f2")
-    assert distances(dist) == {1: INF, 2: INF, 3: 0.0, 4: 3.0, 5: 1.0, 6: 4.0}
+    assert distances(dist) == {1: INF, 2: 1.0, 3: 0.0, 4: 2.5, 5: 3.0, 6: INF}
     dist1, _ = paths.shortest_paths(arcs, start_df(spark, range(1, 7), 1), job="t-f2-1")
-    assert distances(dist1) == {1: 0.0, 2: 2.0, 3: 3.0, 4: 6.0, 5: 4.0, 6: 7.0}
+    assert distances(dist1) == {1: 0.0, 2: 3.0, 3: 2.0, 4: 4.5, 5: 5.0, 6: INF}
 
 
 def test_dirty_arcs(spark):
     # Parallel arc, self-loop, an arc to an unlisted vertex 9, a negative arc, null and NaN weights.
-    rows = F2 + [(3, 4, 2.5), (6, 6, 0.0), (6, 9, 1.0), (4, 2, -1.0), (3, 1, None), (3, 1, float("nan"))]
+    rows = F2 + [(3, 4, 2.0), (5, 5, 0.0), (5, 9, 1.0), (4, 2, -1.25), (3, 1, None), (3, 1, float("nan"))]
     dist, _ = paths.shortest_paths(arcs_df(spark, rows), start_df(spark, range(1, 7), 3), job="t-dirty")
-    assert distances(dist) == {1: INF, 2: 1.5, 3: 0.0, 4: 2.5, 5: 1.0, 6: 3.5, 9: 4.5}
+    assert distances(dist) == {1: INF, 2: 0.75, 3: 0.0, 4: 2.0, 5: 2.5, 6: INF, 9: 3.5}
 
 
 def test_negative_cycle_raises_only_when_reachable(spark):
-    cyc = F2 + [(6, 5, -7.0)]
+    cyc = F2 + [(5, 3, -7.0)]
     with pytest.raises(paths.NegativeCycleError):
         paths.shortest_paths(arcs_df(spark, cyc), start_df(spark, range(1, 7), 3), job="t-neg")
     # The same cycle cannot be reached from a start that has no path into it.
@@ -213,3 +212,19 @@ def test_generated_degrees_follow_the_log_normal_model(spark):
                   F.stddev(F.log(F.col("out_degree") + 0.5)).alias("s")).first())
     assert 3.8 < stats.m < 4.2
     assert 1.1 < stats.s < 1.5
+
+
+def test_vertex_program_from_two_sources(spark):
+    offer = F.col("src_dist") + F.col("weight")
+
+    def run(source, **options):
+        vertices = spark.createDataFrame([(i, 0.0 if i == source else INF) for i in range(1, 7)], "id long, dist double")
+        result, _ = graph.pregel(graph.Graph(vertices, arcs_df(spark, F2)), "dist", initial_msg=None,
+                                 update=lambda value, msg: F.least(value, msg), merge=F.min,
+                                 to_dst=F.when(offer < F.col("dst_dist"), offer), active="out", job="t-two", **options)
+        return distances(result)
+
+    assert run(1) == {1: 0.0, 2: 3.0, 3: 2.0, 4: 4.5, 5: 5.0, 6: INF}
+    assert run(3) == {1: INF, 2: 1.0, 3: 0.0, 4: 2.5, 5: 3.0, 6: INF}
+    with pytest.raises(graph.PregelError):
+        run(6, max_iter=2)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sextant.operators import search, text
-from sextant.operators.upsert import CountTable
-from sextant.plans.streams import daily_word_counts, merge_daily_counts
+from sextant.operators.upsert import PartTable
+from sextant.plans.streams import daily_word_counts, merge_daily_counts, utc_day
 from sextant.streaming import text as st
 from sextant.streaming.sinks import BatchLog
 from tests.conftest import bag
@@ -93,26 +93,27 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     assert bag(log.read("word string, n bigint").collect()) == bag([("x", 1, 0), ("x", 2, 1)])
 
 
-def test_daily_merge_is_idempotent(spark, small, tmp_path):
+def test_daily_merge_counts_late_rows_once(spark, small, tmp_path):
     lines = spark.read.parquet(f"{small}/text_lines.parquet")
-    daily = daily_word_counts(lines)
-    days = sorted(r.day for r in daily.select("day").distinct().collect())
-    table = CountTable(spark, str(tmp_path / "counts"))
-    # Days in shuffled order, one commit each, then everything again.
-    order = days[1::2] + days[0::2]
-    assert merge_daily_counts(table, lines, order[:5], days_per_commit=1) == 5
-    assert merge_daily_counts(table, lines, order, days_per_commit=3) > 0
-    assert merge_daily_counts(table, lines, order, days_per_commit=1) == 0
-    first = daily.where(F.col("day") == days[0]).groupBy("word").agg(F.sum("n").alias("n"))
-    assert table.merge(first, [days[0]]) is False
-    assert bag(table.read().collect()) == bag(text.word_count(lines).collect())
+    days = sorted(r.day for r in daily_word_counts(lines).select("day").distinct().collect())
+    table = PartTable(spark, str(tmp_path / "counts"), "day", "day string, word string, n bigint")
+
+    def totals():
+        return bag(table.read().groupBy("word").agg(F.sum("n").alias("n")).collect())
+
+    early = lines.where("line_no % 3 > 0")
+    assert merge_daily_counts(table, early) == days
+    assert totals() == bag(text.word_count(early).collect())
+    first = lines.where(utc_day() == days[0])
+    assert merge_daily_counts(table, early.where(utc_day() != days[0]).union(first)) == [days[0]]
+    assert merge_daily_counts(table, lines) == days[1:]
+    assert merge_daily_counts(table, lines) == []
+    assert totals() == bag(text.word_count(lines).collect())
 
 
 def test_hours_and_days_are_utc_in_any_session_time_zone(spark):
     import datetime
 
-    from sextant.plans.streams import utc_day
-
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         # Made-up rows: 23:45 UTC on one day, and 00:15 UTC on the next.
