@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,6 +42,22 @@ def runs_of(words: list[str], length: int) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
 
 
+class Lists:
+    """Pairs of (position, weight) for each term, one term after the other in flat arrays."""
+
+    def __init__(self, positions: list[np.ndarray], weights: list[np.ndarray]):
+        self.starts = np.cumsum([0] + [len(p) for p in positions])
+        self.positions = np.concatenate([np.zeros(0, np.int64), *positions])
+        self.weights = np.concatenate([np.zeros(0), *weights])
+
+    def of_terms(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and weights of several terms together."""
+        starts, lengths = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+        return self.positions[at], self.weights[at]
+
+
 class ItemIndex:
     """Inverted index of benchmark items with normalised BM25 weights and block maxima."""
 
@@ -66,27 +83,23 @@ class ItemIndex:
             total = sum(weight.values())
             for word, w in weight.items():
                 postings[self.terms[word]].append((item, w / total))
-        self.posting_items = [np.array([i for i, _ in p], np.int64) for p in postings]
-        self.posting_weights = [np.array([w for _, w in p]) for p in postings]
-        self.blocks, self.block_maxima = [], []
-        for found, weights in zip(self.posting_items, self.posting_weights):
-            blocks, first = np.unique(found // BLOCK_ITEMS, return_index=True)
-            self.blocks.append(blocks)
-            self.block_maxima.append(np.maximum.reduceat(weights, first))
+        found = [np.array([i for i, _ in p], np.int64) for p in postings]
+        weights = [np.array([w for _, w in p]) for p in postings]
+        blocks = [np.unique(f // BLOCK_ITEMS, return_index=True) for f in found]
+        self.postings = Lists(found, weights)
+        self.block_maxima = Lists([b for b, _ in blocks],
+                                  [np.maximum.reduceat(w, first) for w, (_, first) in zip(weights, blocks)])
         # The last entry stands for words that no item has.
-        self.maxima = np.array([w.max() for w in self.posting_weights] + [0.0])
+        self.maxima = np.array([w.max() for w in weights] + [0.0])
 
     def retrieve(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         """All items (by position) that the distinct terms score at least ``threshold`` for."""
         if self.maxima[terms].sum() < threshold:
             return []
-        bounds = np.bincount(np.concatenate([self.blocks[t] for t in terms]),
-                             np.concatenate([self.block_maxima[t] for t in terms]))
-        alive = bounds >= threshold
+        alive = np.bincount(*self.block_maxima.of_terms(terms)) >= threshold
         if not alive.any():
             return []
-        items = np.concatenate([self.posting_items[t] for t in terms])
-        weights = np.concatenate([self.posting_weights[t] for t in terms])
+        items, weights = self.postings.of_terms(terms)
         kept = alive[items // BLOCK_ITEMS]
         scores = np.bincount(items[kept], weights[kept])
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold)]
@@ -97,7 +110,10 @@ class ItemIndex:
         if not words or not self.ids:
             return []
         lookup = self.terms.get
-        terms = np.array([lookup(word, -1) for word in words])
+        terms = np.fromiter(map(lookup, words, repeat(-1)), np.int64, len(words))
+        # No passage scores more than the whole document, which settles most documents at once.
+        if not self.retrieve(np.unique(terms[terms >= 0]), threshold):
+            return []
         reach = np.concatenate([[0.0], np.cumsum(self.maxima[terms])])
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
