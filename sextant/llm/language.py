@@ -10,9 +10,9 @@ piece's expected count over all segmentations.
 
 from __future__ import annotations
 
-import math
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -87,35 +87,97 @@ def expected_counts(word: str, n: int, pieces: dict[str, int], longest: int, p:
             into[piece] = into.get(piece, 0.0) + n * alpha[start] * p[piece] * beta[end] / alpha[-1]
 
 
+class PieceTree:
+    """The pieces as a tree of letters in flat arrays, walked from many places of a text at once."""
+
+    LETTER_BITS = 21
+
+    def __init__(self, pieces: dict[str, int]):
+        beginnings = sorted({text[:n] for text in pieces for n in range(1, len(text) + 1)})
+        node = {text: i for i, text in enumerate(["", *beginnings])}
+        steps = np.array([node[text[:-1]] << self.LETTER_BITS | ord(text[-1]) for text in beginnings], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.nodes = steps[order], order + 1
+        self.pieces = np.array([pieces.get(text, -1) for text in beginnings], np.int64)[order]
+
+    def find(self, letters: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece in the letters as (start, length, piece); ``room`` is how long one may be at each start.
+
+        A letter that is no piece itself is listed as piece -1.
+        """
+        found = []
+        start, node, length = np.arange(len(letters)), np.zeros(len(letters), np.int64), 1
+        while len(start):
+            step = node << self.LETTER_BITS | letters[start + length - 1]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[at] == step
+            piece = np.where(known, self.pieces[at], -1)
+            listed = slice(None) if length == 1 else piece >= 0
+            found.append((start[listed], np.full(len(start[listed]), length), piece[listed]))
+            further = known & (room[start] > length)
+            start, node, length = start[further], self.nodes[at[further]], length + 1
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+
 class WordScores(dict):
     """Row of ``table`` that holds a word's log-probability in each language, computed once."""
 
     def __init__(self, pieces: dict[str, int], probabilities: np.ndarray, limit: int = 400_000):
         super().__init__()
-        self.pieces, self.longest, self.limit = pieces, max(map(len, pieces), default=1), limit
-        self.languages = [row.tolist() for row in probabilities]
-        self.table = np.zeros((1024, len(self.languages)))
-
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = 0
-        for part in stretches(word):
-            arcs = lattice(part, self.pieces, self.longest)
-            self.table[row] += [math.log(forward(arcs, len(part), p)[-1]) for p in self.languages]
-        self[word] = row
-        return row
-
-    def of_text(self, text: str) -> np.ndarray | None:
-        """Log-probability of the text in each language, or None if it has no letter."""
-        words = words_of(text)
-        if not words:
-            return None
-        if len(self) > self.limit:  # the words of one text more may be held
+        self.tree, self.limit = PieceTree(pieces), limit
+        self.of_piece = np.ascontiguousarray(probabilities.T)  # the last row is the unseen letter's
+        self.table = np.zeros((1024, len(probabilities)))
+
+    def learn(self, words: list[str]) -> None:
+        """Score new words with one forward pass over all of them, letter by letter."""
+        first = len(self)
+        if first + len(words) > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((first + len(words), self.table.shape[1]))])
+        parts = [(row, part) for row, word in enumerate(words) for part in stretches(word)]
+        lengths = np.array([len(part) for _, part in parts])
+        ends = np.cumsum(lengths)
+        letters = np.frombuffer("".join(part for _, part in parts).encode("utf-32-le"), np.uint32).astype(np.int64)
+        part = np.repeat(np.arange(len(parts)), lengths)
+        place = np.arange(len(letters)) - (ends - lengths)[part]
+
+        start, length, piece = self.tree.find(letters, lengths[part] - place)
+        order = np.argsort(place[start], kind="stable")
+        start, length, weight = start[order], length[order], self.of_piece[piece[order]]
+        # A part has one entry more than letters: the probability of all segmentations up to there.
+        total = np.zeros((len(letters) + len(parts), self.table.shape[1]))
+        total[ends - lengths + np.arange(len(parts))] = 1
+        begin = start + part[start]
+        bounds = np.searchsorted(place[start], np.arange(lengths.max() + 1)).tolist()
+        for low, high in zip(bounds, bounds[1:]):
+            # Pieces that start at the same letter of their parts never end at the same entry.
+            total[begin[low:high] + length[low:high]] += total[begin[low:high]] * weight[low:high]
+        scores = np.zeros((len(words), self.table.shape[1]))
+        np.add.at(scores, [row for row, _ in parts], np.log(total[ends + np.arange(len(parts))]))
+        self.table[first:first + len(words)] = scores
+        self.update(zip(words, range(first, first + len(words))))
+
+    def of_texts(self, texts: Iterable[str | None], together: int = 50_000) -> Iterator[np.ndarray | None]:
+        """Log-probability of each text in each language, or None if it has no letter.
+
+        New words are scored for several texts at once, about ``together`` words.
+        """
+        held, count = [], 0
+        for text in texts:
+            held.append(words_of(text))
+            count += len(held[-1])
+            if count >= together:
+                yield from self._of_words(held)
+                held, count = [], 0
+        yield from self._of_words(held)
+
+    def _of_words(self, texts: list[list[str]]) -> Iterator[np.ndarray | None]:
+        if len(self) > self.limit:  # the words of these texts more may be held
             self.clear()
-        rows = list(map(self.__getitem__, words))  # may grow the table
-        return self.table[rows].sum(axis=0)
+        new = list({word for words in texts for word in words if word not in self})
+        for i in range(0, len(new), 4096):  # bounds the memory of a pass
+            self.learn(new[i:i + 4096])
+        for words in texts:
+            yield self.table[list(map(self.__getitem__, words))].sum(axis=0) if words else None
 
 
 class LanguageModel:
@@ -126,20 +188,19 @@ class LanguageModel:
         self.probabilities, self.vocabulary = probabilities, vocabulary
 
     def scorer(self):
-        """A function from a text to its language and that language's probability."""
+        """A function from texts to the language of each and that language's probability."""
         if not self.languages:
-            return lambda text: (UNKNOWN, 0.0)
+            return lambda texts: [(UNKNOWN, 0.0) for _ in texts]
         scores, prior = WordScores(read_vocabulary(self.vocabulary), self.probabilities), np.log(self.shares)
 
-        def predict(text: str | None) -> tuple[str, float]:
-            found = scores.of_text(text) if text else None
+        def choose(found: np.ndarray | None) -> tuple[str, float]:
             if found is None:
                 return UNKNOWN, 0.0
             found = found + prior
             best = int(found.argmax())
             return self.languages[best], float(1 / np.exp(found - found[best]).sum())
 
-        return predict
+        return lambda texts: list(map(choose, scores.of_texts(texts)))
 
 
 def default_vocabulary() -> str:
@@ -221,7 +282,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         predict = LanguageModel(*held.value).scorer()
 
         def work(batch):
-            found = [predict(text) for text in batch[text_col].to_pylist()]
+            found = predict(batch[text_col].to_pylist())
             return {"lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
         return work
 

@@ -210,6 +210,18 @@ def test_forward_sums_all_segmentations():
     assert counts[3] == pytest.approx(2 * 0.1 / (0.3 * 0.2 * 0.3 + 0.4 * 0.3 + 0.1))
 
 
+def test_words_scored_together_match_one_forward_pass_each():
+    pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁ab": 4, "aba": 5, "bc": 6}
+    p = np.random.default_rng(3).random((2, len(pieces) + 1))
+    words = ["a", "aba", "abcab", "xyz", "é", "ab" * 50, "c" * 41]
+    scores = language.WordScores(pieces, p)
+    for text, found in zip([*words, " ".join(words), "12", None], scores.of_texts([*words, " ".join(words), "12", None])):
+        parts = [part for word in language.words_of(text) for part in language.stretches(word)]
+        plain = [sum(np.log(language.forward(language.lattice(part, pieces, 3), len(part), row.tolist())[-1])
+                     for part in parts) for row in p]
+        assert found is None if not parts else np.allclose(found, plain)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.01", "documents")
     model = fit_languages(docs.where(~held_out()), sample_docs=60)
