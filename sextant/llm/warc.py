@@ -6,8 +6,8 @@ that refer to it. The archives are written by Spark as files of one record after
 other, with new headers, and read back by splitting at the line that opens a record.
 
 That line names the archive's ``warcinfo`` id, which is drawn anew for each run, so
-no payload can contain it, not even a copy of an archive. It also lets Spark split
-large files between tasks.
+no payload can contain it, not even a copy of an archive. The files are compressed with
+gzip; one task reads a whole file, record by record.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def write_archive(pages: DataFrame, folder: str, archive: str, date: str, id_col
         F.lit("Content-Type: application/http; msgtype=response"),
         field("Content-Length", F.octet_length(content).cast("string")))
     (rows.select(F.concat(F.lit(opening(archive)), head, F.lit(LINE * 2), content).alias("value"))
-     .write.mode("errorifexists").option("lineSep", LINE * 2).text(folder))
+     .write.mode("errorifexists").option("lineSep", LINE * 2).option("compression", "gzip").text(folder))
 
 
 def read_archive(spark: SparkSession, folder: str, archive: str) -> DataFrame:
