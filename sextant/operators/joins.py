@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from sextant.sources.tables import literal_rows
 
 DEFAULT_SHARE = 1e-3
-# Rows below which a table is broadcast whole; about 8 bytes per key column.
-BROADCAST_ROWS = 2_000_000
+# Size up to which a table of numbers is broadcast whole.
+BROADCAST_BYTES = 64 << 20
 
 
 def hot_threshold(total_rows: int, share: float = DEFAULT_SHARE, floor: int = 1000) -> int:
@@ -38,8 +38,9 @@ class KeyedLookup:
     """
 
     def __init__(self, facts: DataFrame, key: str, share: float = DEFAULT_SHARE, floor: int = 1000,
-                 persist: bool = True):
+                 persist: bool = True, broadcast_bytes: int = BROADCAST_BYTES):
         self.key = key
+        self.broadcast_bytes = broadcast_bytes
         counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
         total = facts.count()
         self.threshold = hot_threshold(total, share, floor)
@@ -66,12 +67,14 @@ class KeyedLookup:
              how: str = "inner") -> DataFrame:
         """Join the facts with ``table`` (one row per ``table_key``); ``how`` is inner or left.
 
-        When ``table_rows`` is known and small, the whole table is broadcast
-        and no fact row moves. Otherwise hot keys meet a broadcast of their
+        When ``table_rows`` is known and the table, at its columns' default widths,
+        takes at most ``broadcast_bytes``, it is broadcast whole and no fact row
+        moves. Otherwise hot keys meet a broadcast of their
         table rows and the rest shuffle.
         """
         table = table.withColumnRenamed(table_key, self.key) if table_key != self.key else table
-        if table_rows is not None and table_rows <= BROADCAST_ROWS:
+        row_bytes = table._jdf.schema().defaultSize()
+        if table_rows is not None and table_rows * row_bytes <= self.broadcast_bytes:
             parts = [self.cold_facts.join(F.broadcast(table), self.key, how)]
             if self.hot_facts is not None:
                 parts.append(self.hot_facts.join(F.broadcast(table), self.key, how))

@@ -18,7 +18,9 @@ Negative cycles: every improved vertex records the arc tail that gave its
 value (its parent). A cycle among parent pointers proves a cycle of negative
 weight, and is looked for by pointer doubling once the loop runs long; with no
 such certificate, a vertex still improving in round V (the vertex count) is the
-exact criterion (Bellman, 1958).
+exact criterion (Bellman, 1958). Distances carry their rounding error in a second
+double (``rest``), so a cycle whose weights cancel, such as +0.1 and -0.1, never
+looks like an improvement.
 
 Scale notes: arcs are split once by tail into hub and other vertices
 (:class:`sextant.operators.joins.KeyedLookup`) and the frontier is broadcast
@@ -118,7 +120,16 @@ def _complete(dist: DataFrame, arcs: DataFrame) -> DataFrame:
 
 
 def _label(with_source: bool) -> list[str]:
-    return ["dist", "source", "parent"] if with_source else ["dist", "parent"]
+    return ["dist", "rest", "source", "parent"] if with_source else ["dist", "rest", "parent"]
+
+
+def _sum_with_rest(dist: str, rest: str, weight: str) -> tuple[Column, Column]:
+    """``dist + rest + weight`` as a double and what rounding left out of it (Knuth's two-sum)."""
+    d, w = F.col(dist), F.col(weight)
+    total = d + w
+    added = total - d
+    low = F.nanvl(F.col(rest) + ((d - (total - added)) + (w - added)), F.lit(0.0))  # NaN beside infinity
+    return total + low, F.nanvl(low - ((total + low) - total), F.lit(0.0))
 
 
 def _doubling_finds_cycle(store: RoundStore, state: DataFrame, n_vertices: int, tag: str) -> bool:
@@ -168,13 +179,13 @@ def shortest_paths(arcs: DataFrame, dist: DataFrame, *, max_rounds: int | None =
     spark = arcs.sparkSession
     usable = usable_arcs(arcs)
     label = _label(with_source)
-    key = [max_rounds, fail_on_negative_cycle, with_source,
+    key = [max_rounds, fail_on_negative_cycle, label,
            input_identity(usable, dist)]
     store = RoundStore(spark, job, key)
     start = _complete(dist, usable)
     source_col = (F.when(F.col("dist") < F.lit(INF), F.col("id")).cast("long").alias("source")
                   if with_source else None)
-    cols = ["id", "dist"] + ([source_col] if with_source else []) + [
+    cols = ["id", "dist", F.lit(0.0).alias("rest")] + ([source_col] if with_source else []) + [
         F.lit(None).cast("long").alias("parent"),
         (F.col("dist") < F.lit(INF)).alias("changed")]
     lookup = None
@@ -201,17 +212,18 @@ def shortest_paths(arcs: DataFrame, dist: DataFrame, *, max_rounds: int | None =
                     and _doubling_finds_cycle(store, state, n_vertices, f"cycle-check-{k}")):
                 raise NegativeCycleError(f"parent pointers form a cycle in round {k}")
             frontier = state.where("changed").select(
-                F.col("id").alias("src"), F.col("dist").alias("src_dist"),
+                F.col("id").alias("src"), F.col("dist").alias("src_dist"), F.col("rest").alias("src_rest"),
                 *([F.col("source").alias("src_source")] if with_source else []))
             offers = lookup.join(frontier, "src", table_rows=n_changed)
+            total, rest = _sum_with_rest("src_dist", "src_rest", "weight")
             offer = F.struct(
-                (F.col("src_dist") + F.col("weight")).alias("dist"),
+                total.alias("dist"), rest.alias("rest"),
                 *([F.col("src_source").alias("source")] if with_source else []),
                 F.col("src").alias("parent"))
             best = offers.groupBy(F.col("dst").alias("id")).agg(F.min(offer).alias("b"))
-            better = F.col("b.dist") < F.col("dist")
+            better = F.struct("b.dist", "b.rest") < F.struct("dist", "rest")
             if with_source:
-                better = better | ((F.col("b.dist") == F.col("dist"))
+                better = better | ((F.col("b.dist") == F.col("dist")) & (F.col("b.rest") == F.col("rest"))
                                    & (F.col("b.source") < F.coalesce("source", F.lit(2 ** 63 - 1))))
             improved = F.coalesce(F.col("b").isNotNull() & better, F.lit(False))
             nxt = (state.join(best, "id", "left")

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sextant.operators import graph, paths
+from sextant.operators.joins import KeyedLookup
 from sextant.sources.generators import lognormal_graph
+from tests.conftest import bag
 
 INF = math.inf
 # Six vertices in a loop with shortcuts; nothing leads to vertex 6.
@@ -57,6 +59,28 @@ def test_negative_cycle_raises_only_when_reachable(spark):
     assert paths.has_negative_cycle(arcs_df(spark, cyc), start_df(spark, range(1, 7), 3), job="t-neg2")
 
 
+def test_cycle_whose_weights_cancel_is_not_negative(spark):
+    arcs = arcs_df(spark, [(1, 2, 0.1), (2, 1, -0.1), (2, 3, 1.0)])
+    start = spark.createDataFrame([(1, 4.0), (2, INF), (3, INF)], "id long, dist double")
+    dist, _ = paths.shortest_paths(arcs, start, job="t-cancel")
+    assert {r.id: r.dist for r in dist.collect()} == {1: 4.0, 2: 4.1, 3: 5.1}
+    below = arcs_df(spark, [(1, 2, 0.1), (2, 1, -0.1000001)])
+    assert paths.has_negative_cycle(below, start, job="t-below")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_joins_agree_whatever_is_broadcast(spark, how):
+    facts = spark.range(600).selectExpr("if(id < 300, 7, id % 50) AS k", "id AS v")
+    table = spark.range(40).selectExpr("id AS k", "id * id AS w")
+    results = []
+    for size in (0, 1 << 20):
+        lookup = KeyedLookup(facts, "k", floor=100, broadcast_bytes=size)
+        assert lookup.n_hot == 1
+        results.append(bag(lookup.join(table, "k", table_rows=40, how=how).select("k", "v", "w").collect()))
+        lookup.release()
+    assert results[0] == results[1] == bag(facts.join(table, "k", how).select("k", "v", "w").collect())
+
+
 def test_round_cap_gives_walks_of_at_most_k_arcs(spark):
     chain = [(i, i + 1, 1.0) for i in range(6)]
     dist, _ = paths.shortest_paths(arcs_df(spark, chain), start_df(spark, range(7), 0), max_rounds=2,
