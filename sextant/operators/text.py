@@ -145,6 +145,23 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), "*")
 
 
+def file_keywords(lines: DataFrame, k: int = 10, line_col: str = "line") -> DataFrame:
+    """``(path, rank, word, n, score)``: the k tokens that best tell each file from the others.
+
+    ``score`` is the token's count in the file times ``ln(files / files with the
+    token)``, rounded to 6 decimals; ties go by word. Spark keeps only k rows per file
+    and task before the ranking shuffle, so a file with a huge vocabulary stays cheap.
+    """
+    n_files = lines.select("path").distinct().count()
+    counts = word_count_by(lines, "path", line_col=line_col)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("files")), 6))
+    best_first = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select("path", "rank", "word", "n", "score"))
+
+
 def top_words(lines: DataFrame, k: int = 100, line_col: str = "line") -> DataFrame:
     """``(rank, word, n)``: the k most frequent tokens, ties by word."""
     return top_k(word_count(lines, line_col), k, [F.col("n").desc(), F.col("word").asc()])

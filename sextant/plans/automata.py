@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators import automata
+from sextant.operators import automata, graph
 from sextant.session import job_folder
 from sextant.sources import delimited
 from sextant.sources.sinks import write_table, write_text
@@ -34,6 +34,16 @@ def minimize_dfa(spark: SparkSession, folder: str, output_dir: str | None = None
     return write_table(partition, f"{job_folder(spark, 'minimize_dfa', output_dir)}/classes")
 
 
+def shortest_accepted_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's shortest word to an accepting state; states with nulls are dead ends."""
+    return automata.shortest_accepted_words(*_tables(spark, folder))
+
+
+def dfa_reachable_states(spark: SparkSession, folder: str) -> DataFrame:
+    """States reachable from the start state; the others can go before minimization."""
+    return automata.reachable_states(read_table(spark, folder, "dfa_start"), read_table(spark, folder, "dfa_transitions"))
+
+
 def refine_partition_rounds(spark: SparkSession, folder: str, rounds: int = 1) -> DataFrame:
     """The partition after ``rounds`` refinement rounds from the initial classes."""
     t, c = _tables(spark, folder)
@@ -137,6 +147,23 @@ def parse_edge_lines(spark: SparkSession, folder: str, output_dir: str | None =
     return stored.where(F.col("well_formed")).select("src", "symbol", "dst")
 
 
+def load_automaton_files(spark: SparkSession, vertex_files: str, edge_files: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """``(src, src_attr, symbol, dst, dst_attr)`` for every well-formed line of the edge files.
+
+    Writes the malformed lines to ``vertex_quarantine`` and ``edge_quarantine`` and the
+    vertices, one row per id, to ``vertices``. A vertex has the smallest attribute of
+    its lines, or null if only edges name it.
+    """
+    run = job_folder(spark, "load_automaton_files", output_dir)
+    vertices, edges = delimited.read_vertices(spark, vertex_files), delimited.read_edges(spark, edge_files)
+    for lines, name in ((vertices, "vertex_quarantine"), (edges, "edge_quarantine")):
+        write_table(lines.where(~F.col("well_formed")).select("line"), f"{run}/{name}")
+    loaded = graph.build_graph(vertices.where("well_formed"), edges.where("well_formed").select("src", "symbol", "dst"))
+    loaded = graph.Graph(write_table(loaded.vertices.select("id", "attr"), f"{run}/vertices"), loaded.edges)
+    return graph.triplets(loaded).select("src", "src_attr", "symbol", "dst", "dst_attr")
+
+
 def automaton_from_lines(vertex_lines: DataFrame, edge_lines: DataFrame,
                          supervisor: int = -1) -> tuple[DataFrame, DataFrame]:
     """``(transitions, classes)`` from raw vertex and edge lines.
@@ -255,6 +282,31 @@ DFA_CLASS_REPORT_SQL = f"""
 SELECT '(' || state || ',' || block || ')' AS report_line FROM p{SQL_ROUNDS}
 """
 
+DFA_REACHABLE_STATES_SQL = """
+WITH RECURSIVE r AS (
+  SELECT state FROM dfa_start UNION SELECT t.dst FROM r JOIN dfa_transitions t ON t.src = r.state)
+SELECT state FROM r
+"""
+
+# Backwards from the accepting states; symbols are single characters, so words compare as text.
+SHORTEST_ACCEPTED_WORDS_SQL = """
+WITH RECURSIVE states AS (
+  SELECT state FROM dfa_classes UNION SELECT src FROM dfa_transitions UNION SELECT dst FROM dfa_transitions),
+t AS (SELECT DISTINCT src, symbol, dst FROM dfa_transitions),
+depth(state, length) USING KEY (state) AS (
+  SELECT DISTINCT state, 0 FROM dfa_classes WHERE cls = 1
+  UNION
+  SELECT DISTINCT t.src, d.length + 1 FROM depth d JOIN t ON t.dst = d.state
+  WHERE t.src NOT IN (SELECT state FROM recurring.depth)),
+words(state, length, word) AS (
+  SELECT state, length, '' FROM depth WHERE length = 0
+  UNION ALL
+  SELECT d.state, d.length, min(t.symbol || w.word)
+  FROM words w JOIN t ON t.dst = w.state JOIN depth d ON d.state = t.src AND d.length = w.length + 1
+  GROUP BY d.state, d.length)
+SELECT s.state, w.length::BIGINT AS length, w.word FROM states s LEFT JOIN words w USING (state)
+"""
+
 SUCCESSOR_SIGNATURES_SQL = """
 WITH t AS (SELECT DISTINCT src, symbol, dst FROM dfa_transitions),
 c AS (SELECT state, min(cls) AS cls FROM (SELECT DISTINCT state, cls FROM dfa_classes) GROUP BY state),

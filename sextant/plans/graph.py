@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.formatting import double_text
-from sextant.operators import graph, paths
+from sextant.operators import components, graph, paths
 from sextant.session import job_folder
 from sextant.sources.sinks import write_table, write_text
 from sextant.sources.tables import literal_rows, read_table
@@ -67,6 +67,14 @@ def edge_triplets(spark: SparkSession, folder: str) -> DataFrame:
     return trips.select("src", "src_attr", "weight", "dst", "dst_attr")
 
 
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, component)``: the smallest id linked to each vertex by arcs of any direction and weight."""
+    arcs = _arcs(spark, folder)
+    vertices = graph.distinct_ids((_nodes(spark, folder), "id"), (arcs, "src"), (arcs, "dst"))
+    return (vertices.join(components.connected_components(arcs, "src", "dst"), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
+
+
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return graph.out_degrees(_graph(spark, folder))
 

@@ -21,6 +21,7 @@ from sextant.operators import search, text
 from sextant.session import job_folder
 from sextant.sources.sinks import format_report, write_table, write_text
 from sextant.sources.tables import read_table
+from sextant.sources.text_files import read_numbered_lines
 
 LINE_COLUMNS = ("path", "line_no", "line", "file_time")
 
@@ -73,6 +74,17 @@ def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return text.word_count_by(text_lines(spark, folder), "path")
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words that best characterise each file: frequent in it, rare in the others."""
+    return text.file_keywords(text_lines(spark, folder), k)
+
+
+def ingest_text_files(spark: SparkSession, files: str, output_dir: str | None = None) -> DataFrame:
+    """Write the lines of the text files below ``files`` as a table with path, line number and file time."""
+    run = job_folder(spark, "ingest_text_files", output_dir)
+    return write_table(read_numbered_lines(spark, files, f"{run}/blocks"), f"{run}/lines")
+
+
 def distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return text.count_distinct_words(text_lines(spark, folder))
 
@@ -217,6 +229,16 @@ WITH tokens AS ({TOKENS_SQL})
 SELECT path, word, count(*)::BIGINT AS n FROM tokens GROUP BY path, word
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS ({WORD_COUNT_PER_FILE_SQL}),
+spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word),
+scored AS (
+  SELECT path, word, n, round(n * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE / files), 6) AS score
+  FROM counts JOIN spread USING (word)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored)
+SELECT path, rank::INTEGER AS rank, word, n, score FROM ranked WHERE rank <= 10
+"""
+
 TOKENIZE_LINES_SQL = """
 WITH split AS (
   SELECT path, line_no, CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]

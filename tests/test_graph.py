@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sextant.operators import graph, paths
 from sextant.operators.joins import KeyedLookup
+from sextant.plans import graph as plan_graph
 from sextant.sources.generators import lognormal_graph
-from tests.conftest import bag
+from tests.conftest import bag, duck
 
 INF = math.inf
 # Six vertices in a loop with shortcuts; nothing leads to vertex 6.
@@ -252,3 +253,19 @@ def test_vertex_program_from_two_sources(spark):
     assert run(3) == {1: INF, 2: 1.0, 3: 0.0, 4: 2.5, 5: 3.0, 6: INF}
     with pytest.raises(graph.PregelError):
         run(6, max_iter=2)
+
+
+def test_connected_components_against_union_find(spark, small):
+    found = {r.id: r.component for r in plan_graph.connected_components(spark, small).collect()}
+    root = {v: v for (v,) in duck(small, "SELECT id FROM graph_nodes UNION SELECT src FROM arcs UNION SELECT dst FROM arcs")}
+
+    def top(v):
+        while root[v] != v:
+            root[v] = root[root[v]]
+            v = root[v]
+        return v
+
+    for a, b in duck(small, "SELECT src, dst FROM arcs"):
+        a, b = sorted((top(a), top(b)))
+        root[b] = a
+    assert found == {v: top(v) for v in root}

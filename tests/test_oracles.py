@@ -18,6 +18,7 @@ CASES = {
     "anagram_class_count": (text.anagram_class_count, text.ANAGRAM_CLASS_COUNT_SQL),
     "line_search_a_b": (text.line_search_a_b, text.MATCH_LINES_SQL),
     "load_text_lines": (text.load_text_lines, text.LOAD_TEXT_LINES_SQL),
+    "file_keywords": (text.file_keywords, text.FILE_KEYWORDS_SQL),
     "tokens_per_line": (text.tokens_per_line, text.TOKENS_PER_LINE_SQL),
     "tokenize_lines": (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     "heavy_hitter_words": (text.heavy_hitter_words, text.HEAVY_HITTER_WORDS_SQL),
@@ -46,6 +47,8 @@ CASES = {
     "upsert_word_counts": (streams.upsert_word_counts, text.WORD_COUNT_SQL),
     "minimize_dfa": (automata.minimize_dfa, automata.MINIMIZE_DFA_SQL),
     "minimize_dfa_from_files": (automata.minimize_dfa_from_files, automata.MINIMIZE_DFA_FROM_FILES_SQL),
+    "shortest_accepted_words": (automata.shortest_accepted_words, automata.SHORTEST_ACCEPTED_WORDS_SQL),
+    "dfa_reachable_states": (automata.dfa_reachable_states, automata.DFA_REACHABLE_STATES_SQL),
     "parse_vertex_lines": (automata.parse_vertex_lines, automata.PARSE_VERTEX_LINES_SQL),
     "parse_edge_lines": (automata.parse_edge_lines, automata.PARSE_EDGE_LINES_SQL),
     "successor_signatures": (automata.successor_signatures, automata.SUCCESSOR_SIGNATURES_SQL),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sextant.operators import search, text
+from sextant.sources.text_files import read_numbered_lines
 from tests.conftest import bag
 
 # Made-up lines for the test: a doubled space, a trailing space, an empty line and a line of spaces.
@@ -140,3 +141,18 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     lines = spark.read.parquet(f"{small}/text_lines.parquet")
     for op in (text.word_count, text.anagram_signatures, text.word_length_histogram):
         assert bag(op(lines.repartition(7)).collect()) == bag(op(lines.coalesce(1)).collect())
+
+
+def test_large_text_file_is_numbered_across_blocks(spark, tmp_path):
+    expected = [f"line {i}" * (i % 7) for i in range(5000)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("\n".join(expected) + "\n")
+    (tmp_path / "in" / "b.txt").write_bytes(b"one\r\n\r\nthree")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_numbered_lines(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line for r in sorted(rows, key=lambda r: r.line_no) if r.path.endswith("a.txt")] == expected
+    assert sorted((r.line_no, r.line) for r in rows if r.path.endswith("b.txt")) == [(1, "one"), (2, ""), (3, "three")]
