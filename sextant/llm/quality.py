@@ -1,8 +1,9 @@
 """Text quality from how well good and bad texts help to compress a document.
 
 Two zstandard dictionaries are built, one from texts labelled good and one from
-texts labelled bad. A document is compressed with each; the difference of the two
-sizes, divided by the document's own size, tells which kind it resembles. A logistic
+texts labelled bad. A document is compressed with each, in pieces that all start
+from the dictionary, so that the end of a long text counts as much as its start. The difference
+of the two sizes, divided by the document's own size, tells which kind it resembles. A logistic
 curve, fitted on labelled documents that the dictionaries have not seen, turns the
 difference into the probability that the document is good.
 """
@@ -13,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sextant.llm.common import add_columns, sample_share
+from sextant.llm.common import add_columns, map_batches, sample_share
 
 DICTIONARY_BYTES = 112 * 1024
+PIECE_BYTES = 16 * 1024
 LEVEL = 3
 
 
@@ -49,7 +51,11 @@ def build_dictionary(texts: list[bytes]) -> bytes:
 
 
 def size_difference(good: bytes, bad: bytes):
-    """A function from a text to its compressed size with ``bad`` less that with ``good``, by byte of text."""
+    """A function from a text to its compressed size with ``bad`` less that with ``good``, by byte of text.
+
+    Within one frame the text's own history would soon take the dictionary's place, so
+    each piece of ``PIECE_BYTES`` is compressed by itself.
+    """
     def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(dictionary)
         data.precompute_compress(level=LEVEL)
@@ -60,7 +66,8 @@ def size_difference(good: bytes, bad: bytes):
 
     def difference(text: str | None) -> float:
         data = (text or "").encode()
-        return (len(with_bad.compress(data)) - len(with_good.compress(data))) / (len(data) + 1)
+        pieces = (data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES))
+        return sum(len(with_bad.compress(p)) - len(with_good.compress(p)) for p in pieces) / (len(data) + 1)
 
     return difference
 
@@ -80,14 +87,24 @@ def fit_curve(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tuple[flo
     return float(beta[0] / scale), float(beta[1])
 
 
+def spread_parts(text_col: str, longest: int, parts: int = 10) -> Column:
+    """The text, or ``longest`` characters in equal parts spread from its start to its end."""
+    text, size = F.col(text_col), longest // parts
+    step = (F.length(text) - size) / (parts - 1)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)),
+                         lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) > longest, F.array_join(spread, "")).otherwise(text)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, longest: int = 50_000,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit a model on about ``sample_docs`` documents of each label (1 good, 0 bad).
 
     ``labels`` holds the ids to learn from. Other labels and null ones are passed over;
-    of repeated labels the lowest counts. Documents above ``longest`` characters are
-    not used for fitting. If one of the labels has no document, the score is the share
-    of good ones (0.5 without any).
+    of repeated labels the lowest counts. Half of the documents make the dictionaries, to
+    which a text above ``longest`` characters gives that many, spread over its length; the
+    curve is fitted on the other half, whole. If one of the labels has fewer than two
+    documents, the score is the share of good ones (0.5 without any).
     """
     known = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
              .agg(F.min(label_col).cast("int").alias("good")))
@@ -96,21 +113,36 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, lon
         F.lit(min(1.0, sample_docs / counts.get(0, 1))))
     # The sampled ids are few by construction, so the documents stay where they are.
     chosen = F.broadcast(known.where(sample_share(F.col("id"), share)))
-    rows = (docs.where(F.length(text_col) <= longest).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(chosen, "id").select("id", "good", "text").collect())
+    texts = (docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(chosen, "id"))
+    rows = texts.select("id", "good", spread_parts("text", longest).alias("text")).collect()
     rows.sort(key=lambda r: (r["id"], r["text"]))
-    by_label = [[r["text"] for r in rows if r["good"] == good] for good in (0, 1)]
-    if min(map(len, by_label)) < 2:
+    ids = [list(dict.fromkeys(r["id"] for r in rows if r["good"] == good)) for good in (0, 1)]
+    if min(map(len, ids)) < 2:
         total = sum(counts.values())
         p = np.clip(counts.get(1, 0) / total, 1e-3, 1 - 1e-3) if total else 0.5
         return QualityModel(b"", b"", 0.0, float(np.log(p / (1 - p))))
 
-    bad, good = (build_dictionary([t.encode() for t in texts[::2]]) for texts in by_label)
-    difference = size_difference(good, bad)
-    x = np.array([difference(t) for texts in by_label for t in texts[1::2]])
-    sizes = [len(texts[1::2]) for texts in by_label]
+    learnt = {i for own in ids for i in own[::2]}
+    bad, good = (build_dictionary([r["text"].encode() for r in rows if r["good"] == label and r["id"] in learnt])
+                 for label in (0, 1))
+    held = docs.sparkSession.sparkContext.broadcast((good, bad, learnt))
+
+    def make():
+        *dictionaries, passed = held.value
+        difference = size_difference(*dictionaries)
+
+        def work(batch):
+            new = [(g, difference(t)) for i, g, t in zip(*(batch[c].to_pylist() for c in ("id", "good", "text")))
+                   if i not in passed]
+            return {"good": [g for g, _ in new], "difference": [d for _, d in new]}
+        return work
+
+    measured = sorted(map(tuple, map_batches(texts.select("id", "good", "text"), "good int, difference double", make).collect()))
+    label, x = (np.array(column, dtype=float) for column in zip(*measured))
+    sizes = [int((label == g).sum()) for g in (0, 1)]
     weights = np.repeat([counts[0] / sizes[0], counts[1] / sizes[1]], sizes)
-    slope, intercept = fit_curve(x, np.repeat([0.0, 1.0], sizes), weights * len(x) / weights.sum())
+    slope, intercept = fit_curve(x, label, weights * len(x) / weights.sum())
     return QualityModel(good, bad, slope, intercept)
 
 

@@ -257,6 +257,24 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in scored]) > 0.97
 
 
+def test_long_texts_are_judged_by_all_they_hold(spark):
+    """Made-up texts of some megabytes, also as the only ones to learn from."""
+    rng = random.Random(4)
+
+    def text(good, n):
+        return " ".join(w if good else w + "$$$" for w in sentence(rng, n))
+
+    short = [(i, text(i % 2, 120), i % 2) for i in range(200)]
+    long = [(1000 + i, text(i % 2, 400_000), i % 2) for i in range(4)]
+    turned = [(2000 + i, text(1 - i % 2, 3000) + " " + text(i % 2, 400_000), i % 2) for i in range(2)]
+    schema = "doc_id long, text string, quality int"
+    for known in (short, [(i, text(i % 2, 12_000), i % 2) for i in range(20)]):
+        table = spark.createDataFrame(known, schema)
+        model = fit_quality(table.drop("quality"), table.drop("text"))
+        for row in score_quality(spark.createDataFrame(long + turned, schema), model).collect():
+            assert (row.score >= 0.5) == bool(row.quality)
+
+
 def test_quality_without_one_of_the_labels(spark):
     docs = spark.createDataFrame([(1, "good"), (2, None), (3, "")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
