@@ -134,16 +134,17 @@ def _on_days(days: Sequence[str]):
 
 
 def merge_daily_counts(table: PartTable, lines: DataFrame) -> list[str]:
-    """Bring the daily counts in ``table`` up to date with ``lines``; returns the days counted.
+    """Bring the daily counts in ``table`` up to date with all ``lines``; returns the days replaced.
 
     A day is counted if it is new or its rows have changed since, which a hash of
-    their file names and line numbers tells. The day test is a ``file_time`` range
-    that reaches the Parquet scan as a pushed filter.
+    their file names, line numbers and lines tells. A day that has no rows any more
+    loses its counts. The day test is a ``file_time`` range that reaches the Parquet
+    scan as a pushed filter.
     """
-    rows = F.sum(F.xxhash64("path", "line_no").cast("decimal(38,0)"))
+    rows = F.sum(F.xxhash64("path", "line_no", "line").cast("decimal(38,0)"))
     found = lines.groupBy(utc_day_number().alias("d")).agg(F.count(F.lit(1)).alias("n"), rows.alias("h")).collect()
     known = table.parts()
-    versions = {_day_label(r.d): f"{r.n}:{r.h}" for r in found}
+    versions = {day: "0:0" for day in known} | {_day_label(r.d): f"{r.n}:{r.h}" for r in found}
     changed = {day: v for day, v in versions.items() if known.get(day) != v}
     if changed:
         table.replace(daily_word_counts(lines.where(_on_days(list(changed)))), changed)
@@ -155,8 +156,8 @@ def upsert_word_counts(spark: SparkSession, folder: str, table_dir: str | None =
 
     The table (``table_dir``, by default a folder in the shared folder named for the
     input's location) holds the counts of each day. Running the job again counts only
-    days that are new or got more rows, so late files are added exactly once. The
-    number of days is bounded by the calendar span of the data.
+    days whose rows are new, changed or gone, so the result is that of the whole table as
+    it is now. The number of days is bounded by the calendar span of the data.
     """
     if table_dir is None:
         table_dir = stream_folders(spark, "upsert_word_counts", table_path(folder, "text_lines"))[0]

@@ -111,6 +111,22 @@ def test_daily_merge_counts_late_rows_once(spark, small, tmp_path):
     assert totals() == bag(text.word_count(lines).collect())
 
 
+def test_daily_merge_follows_corrected_and_moved_files(spark, tmp_path):
+    table = PartTable(spark, str(tmp_path / "counts"), "day", "day string, word string, n bigint")
+
+    def merged(*rows):
+        lines = spark.createDataFrame(rows, "path string, line_no long, line string, file_time string")
+        days = merge_daily_counts(table, lines.withColumn("file_time", F.col("file_time").cast("timestamp")))
+        return days, sorted((r.word, r.n) for r in table.read().collect())
+
+    first, second, third = (f"2026-01-0{d}" for d in (1, 2, 3))
+    assert merged(("a", 1, "old", first), ("b", 1, "kept", second)) == ([first, second], [("kept", 1), ("old", 1)])
+    assert merged(("a", 1, "new", first), ("b", 1, "kept", second)) == ([first], [("kept", 1), ("new", 1)])
+    assert merged(("a", 1, "new", third), ("b", 1, "kept", second)) == ([first, third], [("kept", 1), ("new", 1)])
+    assert merged(("a", 1, "new", third), ("b", 1, "kept", second)) == ([], [("kept", 1), ("new", 1)])
+    assert merged(("a", 1, "new", first)) == ([first, second, third], [("new", 1)])
+
+
 def test_hours_and_days_are_utc_in_any_session_time_zone(spark):
     import datetime
 
