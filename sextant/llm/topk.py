@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MATCH_SCHEMA = "query_id long, candidate_id long, score long"
+MATCH_SCHEMA = "query_id long, query_key long, candidate_id long, score long"
 
 
 def quantized(vector: str, scale: int):
@@ -91,7 +91,8 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, id_c
     fewer candidates gets all of them. A row is never a candidate for the query of
     its own id. Vectors that are null or hold null, NaN or infinite components take
     no part, nor do rows without an id; shorter vectors count as ending in zeros.
-    Repeated rows are separate candidates.
+    Repeated rows are separate candidates, but a repeated query is answered once;
+    different vectors under one query id each get their own ``k`` rows.
 
     Both sides are cut into blocks by a hash of the id, and each pair of blocks is
     searched by one task; only its k best rows per query leave it.
@@ -100,7 +101,8 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, id_c
         return (df.where(F.col(id_col).isNotNull() & usable(vector_col))
                 .select(F.col(id_col).cast("long").alias("id"), quantized(vector_col, scale).alias("v")))
 
-    rows, asked = prepared(vectors), prepared(queries)
+    rows = prepared(vectors)
+    asked = prepared(queries).distinct().withColumn("key", F.xxhash64("v"))
     n_rows, dims = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     n_asked, asked_dims = asked.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     dims = max(dims, asked_dims)
@@ -109,24 +111,26 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, id_c
 
     def blocked(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         """Rows with their own block, repeated for every block of the other side."""
-        return df.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
+        return df.select("*", F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
     def search(asked_block: pa.Table, row_block: pa.Table) -> pa.Table:
-        ids, found, scores = [], [], []
+        ids, query_keys, found, scores = [], [], [], []
         if asked_block.num_rows and row_block.num_rows:
             query_ids = asked_block["id"].to_numpy()
             best = best_in_block(_vertical(asked_block["v"], dims), query_ids,
                                  _vertical(row_block["v"], dims), row_block["id"].to_numpy(), k)
-            ids = np.repeat(query_ids, [len(b[0]) for b in best])
+            ids, query_keys = (np.repeat(column, [len(b[0]) for b in best])
+                               for column in (query_ids, asked_block["key"].to_numpy()))
             found, scores = (np.concatenate([b[i] for b in best]) for i in (0, 1))
-        return pa.table({"query_id": pa.array(ids, pa.int64()), "candidate_id": pa.array(found, pa.int64()),
+        return pa.table({"query_id": pa.array(ids, pa.int64()), "query_key": pa.array(query_keys, pa.int64()),
+                         "candidate_id": pa.array(found, pa.int64()),
                          "score": pa.array(scores, pa.int64())})
 
     keys = ["query_block", "row_block"]
     matches = (blocked(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*keys)
                .cogroup(blocked(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*keys))
                .applyInArrow(search, MATCH_SCHEMA))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id")
+    best_first = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "candidate_id")
     return (matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("candidate_id").alias(id_col), "score"))

@@ -72,6 +72,14 @@ def test_top_k_matches_all_scores(spark):
         assert sorted(map(tuple, found.collect())) == plain_top_k(vectors, [v for v in vectors if v[0] % 7 == 0], 5)
 
 
+def test_top_k_of_repeated_queries(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(10)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    asked = [vectors[3], vectors[3], (4, [1.0, 0.0]), (4, [-1.0, 0.0])]
+    found = top_k_inner_product(table, spark.createDataFrame(asked, table.schema), k=5).collect()
+    assert sorted(map(tuple, found)) == plain_top_k(vectors, asked[1:], 5)
+
+
 def test_top_k_with_few_or_no_candidates(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [0.5, 2.0]), (2, [])], "vec_id long, embedding array<double>")
     found = top_k_inner_product(table, table.where("vec_id = 0")).collect()
