@@ -51,7 +51,8 @@ def resolve_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str
 
     Returns ``id``, ``payload_digest``, ``payload_bytes`` and ``refers_to``, which is null
     for the original: the largest id among equal payloads. Payloads below
-    ``least_bytes`` are all originals. A null payload counts as empty.
+    ``least_bytes`` are all originals, and so are payloads that only rows without an id
+    have. A null payload counts as empty.
     """
     payload = F.coalesce(payload_col, F.lit("")).cast("binary")
     heads = stored(pages.select(F.col(id_col).cast("long").alias("id"), base32_sha1(payload).alias("payload_digest"),
@@ -60,7 +61,7 @@ def resolve_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str
                  .agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     return (heads.join(originals, "payload_digest", "left")
             .select("id", "payload_digest", "payload_bytes",
-                    F.when((F.col("payload_bytes") >= least_bytes) & (F.col("id") != F.col("original")),
+                    F.when((F.col("payload_bytes") >= least_bytes) & ~F.col("id").eqNullSafe(F.col("original")),
                            F.col("original")).alias("refers_to")))
 
 
@@ -68,13 +69,15 @@ def write_archive(pages: DataFrame, folder: str, archive: str, date: str, id_col
                   url_col: str = "url", payload_col: str = "html", least_bytes: int = 0) -> None:
     """Write every page as a WARC record to a new ``folder``; ``archive`` is the id of this archive.
 
-    Every row gives a record; repeated ids give records with the same id.
+    Every row gives a record; repeated ids, and null ones, give records with the same id.
     """
-    heads = resolve_revisits(pages, id_col, payload_col, least_bytes).dropDuplicates(["id", "payload_digest"])
+    heads = (resolve_revisits(pages, id_col, payload_col, least_bytes).dropDuplicates(["id", "payload_digest"])
+             .withColumnsRenamed({"id": "head_id", "payload_digest": "head_digest"}))
     given = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                          F.coalesce(payload_col, F.lit("")).alias("payload"))
     digest = base32_sha1(F.col("payload").cast("binary"))
-    rows = (given.withColumn("payload_digest", digest).join(heads, ["id", "payload_digest"]))
+    rows = (given.withColumn("payload_digest", digest)
+            .join(heads, F.expr("payload_digest = head_digest AND id <=> head_id")))
     revisit = F.col("refers_to").isNotNull()
     content = F.concat(F.lit(HTTP_HEAD), F.when(revisit, F.lit("")).otherwise(F.col("payload")))
 
@@ -84,7 +87,7 @@ def write_archive(pages: DataFrame, folder: str, archive: str, date: str, id_col
     head = F.concat_ws(
         LINE,  # null fields are left out
         field("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        field("WARC-Record-ID", record_id(F.col("id"), archive)),
+        field("WARC-Record-ID", record_id(F.coalesce(F.col("id").cast("string"), F.lit("")), archive)),
         field("WARC-Date", F.lit(date)),
         field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         field("X-Page-ID", F.col("id").cast("string")),

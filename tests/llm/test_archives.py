@@ -31,6 +31,13 @@ def test_archive_round_trip(spark):
     assert archive_pages(pages.limit(0)).collect() == []
 
 
+def test_pages_without_an_id_are_archived(spark):
+    pages = spark.createDataFrame([(None, "u", "alone"), (None, "u", "same"), (1, "u", "same")], SCHEMA)
+    rows = {(r.page_id, r.payload_digest, r.payload_bytes, r.record_type, r.refers_to) for r in archive_pages(pages).collect()}
+    assert rows == {(None, digest("alone"), 5, "response", None), (None, digest("same"), 4, "revisit", 1),
+                    (1, digest("same"), 4, "response", None)}
+
+
 def test_small_payloads_are_all_responses(spark):
     rows = archive_pages(spark.createDataFrame(PAGES, SCHEMA), least_bytes=12).collect()
     assert {r.record_type for r in rows} == {"response"}
