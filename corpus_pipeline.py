@@ -28,8 +28,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word runs, keep the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share four fifths of their five-word runs, keep the one with the smallest id.
+
+    Rows that repeat both its id and its text go as well.
+    """
+    others = near_duplicates(docs).where("NOT kept").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

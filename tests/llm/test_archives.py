@@ -50,6 +50,14 @@ def test_payloads_are_stored_once_and_unchanged(spark, tmp_path):
         p: html or "" for p, _, html in PAGES if p not in (1, 2, 3)}
 
 
+def test_repeated_rows_of_a_kept_document_go(spark, small):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "One two three four five six"),
+            (3, "something else"), (3, "under the same id"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, small).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, small):
     docs, kept = spark.read.parquet(f"{small}/documents.parquet"), []
     columns = docs.columns
