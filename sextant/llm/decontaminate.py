@@ -17,13 +17,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable, Mapping
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sextant.llm.common import map_batches
+from sextant.llm.common import map_batches, stored
 
 WORDS = re.compile(r"\w+")
 BLOCK_ITEMS = 64
@@ -58,27 +60,41 @@ class Lists:
         return self.positions[at], self.weights[at]
 
 
+class Totals(NamedTuple):
+    """What the weights and passages of an index depend on, over all items of a benchmark."""
+
+    items: int
+    words: int
+    longest: int
+    frequency: Mapping[str, int]  # items that hold a word
+
+
 class ItemIndex:
     """Inverted index of benchmark items with normalised BM25 weights and block maxima."""
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]], run_words: int):
-        """``items`` holds (id, question, answer); the answer may be null."""
+    def __init__(self, items: list[tuple[int, str | None, str | None]], run_words: int, totals: Totals | None = None):
+        """``items`` holds (id, question, answer); the answer may be null.
+
+        Where they are a part of a benchmark, ``totals`` are those of the whole, so that
+        an item has the same weights in any part.
+        """
         self.run_words = run_words
         items = sorted((i for i in items if words_of(i[1])), key=lambda i: i[0])
         self.ids = [i[0] for i in items]
         self.questions = [runs_of(words_of(i[1]), run_words) for i in items]
         self.answers = [runs_of(words_of(i[2]), run_words) for i in items]
         texts = [words_of(i[1]) + words_of(i[2]) for i in items]
-        self.longest = max(map(len, texts), default=1)
-        mean = sum(map(len, texts)) / max(1, len(texts))
         counts = [Counter(words) for words in texts]
-        frequency = Counter(word for c in counts for word in c)
-        self.terms = {word: t for t, word in enumerate(sorted(frequency))}
+        own = Counter(word for c in counts for word in c)
+        n_items, n_words, self.longest, frequency = totals or Totals(
+            len(texts), sum(map(len, texts)), max(map(len, texts), default=1), own)
+        mean = n_words / max(1, n_items)
+        self.terms = {word: t for t, word in enumerate(sorted(own))}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for item, (words, count) in enumerate(zip(texts, counts)):
             weight = {}
             for word, n in count.items():
-                idf = math.log(1 + (len(items) - frequency[word] + 0.5) / (frequency[word] + 0.5))
+                idf = math.log(1 + (n_items - frequency[word] + 0.5) / (frequency[word] + 0.5))
                 weight[word] = idf * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
             total = sum(weight.values())
             for word, w in weight.items():
@@ -135,6 +151,26 @@ class ItemIndex:
         return len(wanted & (runs if length == self.run_words else runs_of(words, length))) / len(wanted)
 
 
+def totals_by_part(items: DataFrame) -> Callable[[int], Totals]:
+    """A function from a part to the totals of all items, with the frequencies of the part's words.
+
+    ``items`` holds ``question``, ``answer`` and ``part``.
+    """
+    def make():
+        def work(batch):
+            texts = [(part, words_of(question) + words_of(answer)) for part, question, answer in
+                     zip(*(batch[c].to_pylist() for c in ("part", "question", "answer"))) if words_of(question)]
+            return {"part": [p for p, _ in texts], "length": [len(t) for _, t in texts], "words": [sorted(set(t)) for _, t in texts]}
+        return work
+
+    texts = stored(map_batches(items, "part int, length long, words array<string>", make), "benchmark-words")
+    sums = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.max("length"), F.lit(1))).first()
+    frequency = stored(texts.select("part", F.explode("words").alias("word")).groupBy("word")
+                       .agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts")), "benchmark-frequencies")
+    return lambda part: Totals(*sums, {r["word"]: r["n"] for r in frequency.where(F.array_contains("parts", part))
+                                       .select("word", "n").collect()})
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.5,
                     run_words: int = 5, items_per_index: int = 50_000, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", question_col: str = "text", answer_col: str | None = None) -> DataFrame:
@@ -147,20 +183,25 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
 
     An index of at most ``items_per_index`` items is sent to the tasks. Larger
     benchmarks are split into several indexes, each with its own pass over the
-    documents, so that memory stays bounded and no item is left out.
+    documents, so that memory stays bounded and no item is left out. The result does not
+    depend on the split.
     """
     spark = docs.sparkSession
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-    known = items.select(F.col(item_col).cast("long"), F.col(question_col), answer).where(F.col(question_col).isNotNull())
+    known = (items.select(F.col(item_col).cast("long").alias("item"), F.col(question_col).alias("question"),
+                          answer.alias("answer")).where("question IS NOT NULL"))
     parts = max(1, math.ceil(known.count() / items_per_index))
+    known = known.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(parts)))
+    totals_of = totals_by_part(known) if parts > 1 else lambda part: None
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def leaks(part: int) -> DataFrame:
-        own = known.where(F.pmod(F.xxhash64(F.col(item_col)), F.lit(parts)) == part)
-        held = spark.sparkContext.broadcast([tuple(r) for r in own.collect()])
+        own = known.where(F.col("part") == part).drop("part")
+        held = spark.sparkContext.broadcast(([tuple(r) for r in own.collect()], totals_of(part)))
 
         def make():
-            index = ItemIndex(held.value, run_words)
+            own_items, totals = held.value
+            index = ItemIndex(own_items, run_words, totals)
 
             def work(batch):
                 rows = [(doc, *leak) for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist())

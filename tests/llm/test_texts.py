@@ -160,6 +160,17 @@ def test_leaks_are_found_and_nothing_else(spark):
     assert benchmark_leaks(table.limit(0), benchmark).collect() == []
 
 
+def test_partly_repeated_items_are_found_whatever_the_split(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(sentence(rng, rng.randrange(10, 60)))) for i in range(120)]
+    docs = [(i, " ".join(text.split()[:round(len(text.split()) * rng.uniform(0.4, 0.7))])) for i, text in items]
+    table, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole, split = (sorted(map(tuple, benchmark_leaks(table, benchmark, items_per_index=size).collect())) for size in (50_000, 30))
+    assert 20 < len(whole) < 120
+    assert [r[:2] for r in split] == [r[:2] for r in whole]
+    assert [r[2] for r in split] == pytest.approx([r[2] for r in whole])
+
+
 def test_question_alone_is_no_leak_when_the_item_has_an_answer(spark):
     question, answer = "which of the seven rivers runs north past the old mill", "the grey one behind the second bridge"
     items = spark.createDataFrame([(1, question, answer)], "item_id long, text string, answer string")
