@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sextant.llm.common import held_out
 from sextant.llm.decontaminate import benchmark_leaks
 from sextant.llm.dedup import near_duplicates
+from sextant.llm.fill_in_middle import fill_in_middle, restore_texts
 from sextant.llm.language import fit_languages, identify_languages
 from sextant.llm.packing import pack_documents
 from sextant.llm.quality import fit_quality, score_quality
@@ -91,3 +92,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Records of an archive of all pages in which equal pages are stored once."""
     return archive_pages(read_table(spark, folder, "pages"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of its training text and of the text rebuilt from that."""
+    texts = restore_texts(fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
