@@ -20,6 +20,7 @@ from sextant.llm.fill_in_middle import fill_in_middle, restore_texts
 from sextant.llm.language import fit_languages, identify_languages
 from sextant.llm.packing import pack_documents
 from sextant.llm.quality import fit_quality, score_quality
+from sextant.llm.repeated_strings import remove_repeated_strings
 from sextant.llm.secret_scan import find_secrets
 from sextant.llm.sharding import balance_shards
 from sextant.llm.token_counts import apply_edits, with_redactions, with_token_trees
@@ -99,3 +100,9 @@ def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
     texts = restore_texts(fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")))
     return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left, with its digest, when all strings of 200 bytes that occur more than once go."""
+    return remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
