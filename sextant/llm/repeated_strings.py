@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sextant.llm.common import add_columns, map_batches, stored
@@ -31,7 +31,7 @@ from sextant.operators.joins import hot_threshold, join_group_names
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20  # windows of a text looked at together
 PLACE_BITS = np.uint64(21)
-KEY = 8  # bytes of an anchor's hash, which begins its contexts' names
+KEY = 8  # bytes of an anchor's hash
 SORTED_TOGETHER = 4096
 
 
@@ -75,38 +75,42 @@ def contexts_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _find_contexts(length: int):
+    """One row per context of each text; a run of equal contexts, as in ``=====``, is one row that covers them all."""
+    names = ("anchor", "context", "first", "windows", "ahead", "covers")
+
     def work(batch):
-        rows, names, parts = [], [], []
+        rows, parts = [np.zeros(0, np.int64)], [np.zeros((len(names), 0), np.int64)]
         for i, text in enumerate(batch["text"].to_pylist()):
-            text = (text or "").encode()
-            for hashes, first, count, ahead in contexts_of(text, length):
-                keys = hashes.astype(">u8").tobytes()
-                names += [keys[KEY * j:KEY * j + KEY] + xxhash.xxh3_64_digest(text[a:b]) for j, (a, b) in enumerate(
-                    zip(first.tolist(), (first + count + length - 1).tolist()))]
-                parts.append(np.stack([first, count, ahead]))
-                rows.append(np.full(len(first), i))
-        if not rows:
-            return {"owner": [], "context": [], "first": [], "windows": [], "ahead": []}
-        first, windows, ahead = np.concatenate(parts, axis=1)
-        return {"owner": batch["owner"].take(pa.array(np.concatenate(rows))), "context": names,
-                "first": first, "windows": windows, "ahead": ahead}
+            text = text.encode()
+            for hashes, first, windows, ahead in contexts_of(text, length):
+                end = first + windows
+                context = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(
+                    first.tolist(), (end + length - 1).tolist())], np.uint64).view(np.int64)
+                new = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (windows[1:] != windows[:-1])]))
+                last = np.append(new[1:], len(context)) - 1
+                parts.append(np.stack([hashes.view(np.int64)[new], context[new], first[new], windows[new], ahead[new],
+                                       end[last] + length - 1 - first[new]]))
+                rows.append(np.full(len(new), i))
+        return {"owner": batch["owner"].take(pa.array(np.concatenate(rows))), **dict(zip(names, np.concatenate(parts, axis=1)))}
     return work
 
 
-def equal_windows(names: list[bytes], texts: list[bytes], windows: np.ndarray, ahead: np.ndarray,
+def equal_windows(anchors: np.ndarray, texts: list[bytes], windows: np.ndarray, ahead: np.ndarray,
                   length: int) -> np.ndarray:
-    """For each context (row) and window (column): does another context hold the same window?
+    """For each context (row) and window (column): does another context of the same anchor hold the same window?
 
-    ``names`` begin with the anchors' hashes; an anchor stands ``ahead`` bytes into its context.
+    An anchor stands ``ahead`` bytes into its context.
     """
-    n = len(names)
+    n = len(texts)
+    names = anchors.astype(">i8").tobytes()
+    names = [names[i:i + KEY] for i in range(0, KEY * n, KEY)]
 
     def sort(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         order, shared = deep_shallow_sort(strings)
         return np.array(order), np.array(shared) - KEY
 
-    after, after_shared = sort([name[:KEY] + t[a:] for name, t, a in zip(names, texts, ahead)])
-    before, before_shared = sort([name[:KEY] + t[:a][::-1] for name, t, a in zip(names, texts, ahead)])
+    after, after_shared = sort([name + t[a:] for name, t, a in zip(names, texts, ahead)])
+    before, before_shared = sort([name + t[:a][::-1] for name, t, a in zip(names, texts, ahead)])
     found = np.zeros((n, int(windows.max())), bool)
     classes = np.empty((2, n), np.int64)
     for distance in range(int(ahead.max()) + 1):
@@ -122,16 +126,17 @@ def equal_windows(names: list[bytes], texts: list[bytes], windows: np.ndarray, a
 
 
 def _sort_contexts(length: int):
-    """Runs of repeated windows in contexts that arrive ordered by anchor."""
-    schema = pa.schema([("context", pa.binary()), ("from", pa.int32()), ("to", pa.int32())])
+    """Repeated runs of contexts that arrive ordered by anchor."""
+    schema = pa.schema([("owner", pa.binary()), ("from", pa.int64()), ("to", pa.int64())])
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        windows, ahead = (rows[c].to_numpy().astype(np.int64) for c in ("windows", "ahead"))
-        found = equal_windows(rows["context"].to_pylist(), rows["piece"].to_pylist(), windows, ahead, length)
+        anchors, first, windows, ahead = (rows[c].to_numpy() for c in ("anchor", "first", "windows", "ahead"))
+        found = equal_windows(anchors, rows["piece"].to_pylist(), windows, ahead, length)
+        found[rows["repeated"].to_numpy()] = False  # known to repeat as a whole
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        (row, first), (_, last) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        return pa.RecordBatch.from_arrays([rows["context"].combine_chunks().take(pa.array(row)),
-                                           pa.array(first, pa.int32()), pa.array(last + length - 1, pa.int32())], schema=schema)
+        (row, start), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+        return pa.RecordBatch.from_arrays([rows["owner"].combine_chunks().take(pa.array(row)), pa.array(first[row] + start),
+                                           pa.array(first[row] + end + length - 1)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -142,9 +147,8 @@ def _sort_contexts(length: int):
             if sum(b.num_rows for b in waiting) < SORTED_TOGETHER:
                 continue
             rows = pa.Table.from_batches(waiting)
-            anchors = pa.compute.binary_slice(rows["context"], 0, KEY)
             # The last anchor may go on in the next batch.
-            whole = pa.compute.index(anchors, anchors[-1]).as_py()
+            whole = pa.compute.index(rows["anchor"], rows["anchor"][-1]).as_py()
             if whole:
                 yield compare(rows[:whole])
             waiting = rows[whole:].to_batches()
@@ -155,11 +159,9 @@ def _sort_contexts(length: int):
 
 def _hash_windows(length: int):
     def work(batch):
-        out = [(c, i, xxhash.xxh3_128_digest(piece[i:i + length]))
-               for c, piece in zip(batch["context"].to_pylist(), batch["piece"].to_pylist())
-               for i in range(len(piece) - length + 1)]
-        context, first, window = zip(*out)
-        return {"context": context, "from": first, "window": window}
+        out = [(owner, first + i, xxhash.xxh3_128_digest(piece[i:i + length])) for owner, first, piece in zip(
+            *(batch[c].to_pylist() for c in ("owner", "first", "piece"))) for i in range(len(piece) - length + 1)]
+        return dict(zip(("owner", "from", "window"), zip(*out)))
     return work
 
 
@@ -200,36 +202,31 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     """
     owner: Column = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.col(id_col).cast("string"), text_col), 256), 1, 32))
     texts = docs.select(owner.alias("owner"), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
-    marks = stored(map_batches(texts, "owner binary, context binary, first long, windows int, ahead int",
-                               lambda: _find_contexts(length)), "repeats-contexts")
-    contexts = stored(marks.groupBy("context").agg(F.count(F.lit(1)).alias("n"), F.min(
-        F.struct("owner", "first", "windows", "ahead")).alias("place")).select("context", "n", "place.*"), "repeats-distinct")
-
-    anchor = F.substring("context", 1, KEY).alias("anchor")
-    shared = contexts.groupBy(anchor).agg(F.count(F.lit(1)).alias("others")).where("others > 1")
-    wanted = (contexts.select("*", anchor).join(shared, "anchor")
-              .groupBy("owner").agg(F.collect_list(F.struct("context", "first", "windows", "ahead", "others")).alias("wanted")))
-    pieces = stored(texts.dropDuplicates(["owner"]).join(wanted, "owner").select(
-        F.encode("text", "UTF-8").alias("text"), F.explode("wanted").alias("w")).select(
-        "w.context", "w.windows", "w.ahead", "w.others",
-        F.expr(f"substring(text, cast(w.first + 1 as int), w.windows + {length - 1})").alias("piece")), "repeats-pieces")
-    runs = (pieces.where(F.col("others") <= crowd).select("context", "windows", "ahead", "piece", anchor)
-            .repartition("anchor").sortWithinPartitions("anchor").drop("anchor")
-            .mapInArrow(_sort_contexts(length), "context binary, from int, to int"))
-    crowded = pieces.where(F.col("others") > crowd)
+    found = map_batches(texts, "owner binary, anchor long, context long, first long, windows long, ahead long, covers long",
+                        lambda: _find_contexts(length))
+    alike = Window.partitionBy("anchor", "context")
+    marks = (found.withColumns({"n": F.count(F.lit(1)).over(alike), "place": F.row_number().over(alike.orderBy("owner", "first"))})
+             .withColumn("contexts", F.count(F.when(F.col("place") == 1, 1)).over(Window.partitionBy("anchor")))
+             .withColumn("repeated", (F.col("n") > 1) | (F.col("covers") >= F.col("windows") + length)))
+    marks = stored(marks.where("repeated OR contexts > 1").drop("n"), "repeats-marks")
+
+    wanted = marks.where("place = 1 AND contexts > 1").groupBy("owner").agg(F.collect_list(
+        F.struct("anchor", "first", "windows", "ahead", "repeated", "contexts")).alias("wanted"))
+    pieces = stored(texts.join(wanted, "owner").select("owner", F.encode("text", "UTF-8").alias("text"), F.explode("wanted").alias("w"))
+                    .select("owner", "w.*", F.expr(f"substring(text, int(w.first + 1), int(w.windows + {length - 1}))").alias("piece")),
+                    "repeats-pieces")
+    spans = marks.where("repeated").select("owner", F.col("first").alias("from"), (F.col("first") + F.col("covers")).alias("to"))
+    spans = spans.union(pieces.where(F.col("contexts") <= crowd).repartition("anchor").sortWithinPartitions("anchor")
+                        .mapInArrow(_sort_contexts(length), "owner binary, from long, to long"))
+    crowded = pieces.where(F.col("contexts") > crowd)
     if crowded.take(1):
-        windows = stored(map_batches(crowded.select("context", "piece"), "context binary, from int, window binary",
+        windows = stored(map_batches(crowded.select("owner", "first", "piece"), "owner binary, from long, window binary",
                                      lambda: _hash_windows(length)), "repeats-windows")
         counts = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        runs = runs.union(join_group_names(windows, counts, ["window"], "n", hot_threshold(windows.count()))
-                          .select("context", "from", (F.col("from") + length).alias("to")))
-
-    single = contexts.where("n = 1").join(runs, "context").select(
-        "owner", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
-    copies = contexts.where("n > 1").select("context", "n")
-    whole = join_group_names(marks, copies, ["context"], "n", hot_threshold(marks.count())).select(
-        "owner", F.col("first").alias("from"), (F.col("first") + F.col("windows") + (length - 1)).alias("to"))
-    spans = single.union(whole).groupBy("owner").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
+        spans = spans.union(join_group_names(windows, counts, ["window"], "n", hot_threshold(windows.count()))
+                            .select("owner", "from", (F.col("from") + length).alias("to")))
+
+    spans = spans.groupBy("owner").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
     found = docs.withColumn("owner_", owner).join(spans.withColumnRenamed("owner", "owner_"), "owner_", "left")
     return add_columns(found.select(*[docs[c] for c in docs.columns], "_spans"),
                        "kept binary, n_bytes long, n_removed long, n_spans long", lambda: _cut_out(text_col)).drop("_spans")
