@@ -203,7 +203,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     owner: Column = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.col(id_col).cast("string"), text_col), 256), 1, 32))
     texts = docs.select(owner.alias("owner"), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
     found = map_batches(texts, "owner binary, anchor long, context long, first long, windows long, ahead long, covers long",
-                        lambda: _find_contexts(length))
+                        lambda: _find_contexts(length)).repartition("anchor")  # serves all three windows
     alike = Window.partitionBy("anchor", "context")
     marks = (found.withColumns({"n": F.count(F.lit(1)).over(alike), "place": F.row_number().over(alike.orderBy("owner", "first"))})
              .withColumn("contexts", F.count(F.when(F.col("place") == 1, 1)).over(Window.partitionBy("anchor")))
