@@ -19,6 +19,7 @@ from sextant.llm.dedup import near_duplicates
 from sextant.llm.fill_in_middle import fill_in_middle, restore_texts
 from sextant.llm.language import fit_languages, identify_languages
 from sextant.llm.packing import pack_documents
+from sextant.llm.phrases import mine_phrases
 from sextant.llm.quality import fit_quality, score_quality
 from sextant.llm.repeated_strings import remove_repeated_strings
 from sextant.llm.secret_scan import find_secrets
@@ -106,3 +107,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left, with its digest, when all strings of 200 bytes that occur more than once go."""
     return remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of two or three words in each language."""
+    return mine_phrases(read_table(spark, folder, "documents"), longest=3, least=10, top=2000)
