@@ -4,8 +4,10 @@ Counts are kept as streams in phrase order, so that everything beginning alike s
 together, and never as one large table in memory:
 
 1. every task numbers the words of a block of texts alphabetically and sorts its phrases as
-   numbers, one word longer at a time. It writes each phrase once, with its count, in order.
-2. equal phrases of all blocks are added up; frequent ones are kept.
+   numbers. It writes each phrase once, with its count, in order. Single words come first, then
+   phrases of two words and so on; a phrase with a part that is not frequent is left out.
+2. the streams of all blocks are merged, which brings equal phrases together; their counts
+   are added up, and frequent phrases are kept.
 3. each way to cut a phrase in two gives two shorter phrases. Two merge joins, one ordered by
    first parts and one by last parts, walk along the cuts and the counts together
    and give the left count and the right count. The number of phrases that extend a part
@@ -14,24 +16,29 @@ together, and never as one large table in memory:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sextant.llm.common import stored
+from sextant.llm.common import map_batches, stored
 from sextant.operators.joins import hot_threshold, join_group_names
 
 END = b"."  # stands for every character that ends a piece of text, so no word holds it
 PIECE_ENDS = b",;:!?\n\x0b\x0c\r"
 LETTERS = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
-CHUNK = 1 << 22  # bytes of a text that are split into words together
-BLOCK_WORDS = 1 << 22
-BLOCK_VOCABULARY = 1 << 19
+CHUNK = 1 << 20  # bytes of a text that are split into words together
+BLOCK_WORDS = 1 << 20
+BLOCK_VOCABULARY = 1 << 18
 ROWS = 1 << 16
+BITS = 1 << 25  # of the table of frequent phrases: 4 MB, whatever the corpus
+MIX = np.uint64(0x9E3779B97F4A7C15)
+COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
 
 
 class WordNumbers(dict):
@@ -56,8 +63,49 @@ class WordNumbers(dict):
         return out
 
 
-def phrase_counts(numbers: np.ndarray, words: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Phrases of 1, 2, ... ``longest`` words in ascending order, with their counts.
+class FrequentPhrases:
+    """Bits of all phrases of ``size`` words that are frequent, in a table of fixed size.
+
+    A longer phrase can only be frequent if its parts are. A phrase whose parts have no bit is
+    left out before anything is shuffled; one that shares a bit by chance is counted in vain.
+    """
+
+    def __init__(self, size: int, counts: DataFrame):
+        self.size, self.bits = size, np.zeros(BITS // 64, np.int64)
+
+        def places(batch):
+            words = pc.list_flatten(pc.split_pattern(batch["phrase"], " ")).to_pylist()
+            words = word_hashes(map(str.encode, words)).reshape(-1, size)
+            return {"bit": place(np.array([seed_of(x) for x in batch["lang"].to_pylist()], np.uint64), words.T)}
+
+        found = (map_batches(counts.where("phrase != ''"), "bit long", lambda: places)
+                 .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))).toArrow()
+        self.bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+
+    def among(self, lang: str, hashes: list[np.ndarray]) -> np.ndarray:
+        """Which of the phrases, given as one array of word hashes for each place, may be frequent."""
+        bit = place(seed_of(lang), hashes)
+        return (self.bits[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
+def seed_of(lang: str) -> np.uint64:
+    return np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+
+
+def place(seed, hashes: Iterable[np.ndarray]) -> np.ndarray:
+    for h in hashes:
+        seed = (seed ^ h) * MIX
+        seed ^= seed >> np.uint64(32)
+    return (seed % np.uint64(BITS)).astype(np.int64)
+
+
+def phrase_counts(numbers: np.ndarray, words: list[bytes], size: int, lang: str = "",
+                  frequent: FrequentPhrases | None = None) -> tuple[pa.Array, np.ndarray]:
+    """Phrases of ``size`` words in ascending order, with their counts.
 
     ``numbers`` is the sequence of words; 0 stands between pieces, ``words[0]`` is not used.
     Phrases start at one of the first ``BLOCK_WORDS`` words; what follows only completes them.
@@ -67,56 +115,76 @@ def phrase_counts(numbers: np.ndarray, words: list[bytes], longest: int) -> Iter
     rank[order] = np.arange(len(words))
     sequence = rank[numbers]
     alphabet = pa.array([words[i] for i in order], pa.binary()).cast(pa.string())
-    starts = np.flatnonzero(sequence[:BLOCK_WORDS])
-    phrases, group = alphabet, sequence[starts]
-    for size in range(1, longest + 1):
-        if size > 1:
-            goes_on = starts + size - 1 < len(sequence)
-            starts, group = starts[goes_on], group[goes_on]
-            following = sequence[starts + size - 1]
-            starts, group, following = starts[following > 0], group[following > 0], following[following > 0]
-            group = group * len(words) + following
-        found, group, counts = np.unique(group, return_inverse=True, return_counts=True)
-        if size == 1:
-            phrases = alphabet.take(pa.array(found))
-        else:
-            phrases = pc.binary_join_element_wise(phrases.take(pa.array(found // len(words))),
-                                                  alphabet.take(pa.array(found % len(words))), " ")
-        yield phrases, counts
-
-
-def _count_blocks(longest: int):
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
-
+    n = min(BLOCK_WORDS, len(sequence) - size + 1)
+    whole = np.ones(max(n, 0), bool)
+    for i in range(size if len(whole) else 0):
+        whole &= sequence[i:i + n] > 0
+    starts = np.flatnonzero(whole)
+    if frequent:
+        hashes = word_hashes(words[i] for i in order)
+        for i in range(size - frequent.size + 1):
+            starts = starts[frequent.among(lang, [hashes[sequence[starts + i + j]] for j in range(frequent.size)])]
+    phrases, group = None, np.zeros(len(starts), np.int64)
+    for i in range(size):
+        found, group, counts = np.unique(group * len(words) + sequence[starts + i], return_inverse=True, return_counts=True)
+        last = alphabet.take(pa.array(found % len(words)))
+        phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(found // len(words))), last, " ")
+    return phrases, counts
+
+
+def _count_blocks(size: int, frequent: FrequentPhrases | None):
+    """Counts of the phrases of ``size`` words in each block of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, waiting, size = WordNumbers(), {}, 0
+        numbers, waiting, n_words = WordNumbers(), {}, 0
 
         def counted():
             words = list(numbers)
-            blocks = ((lang, sequence[at:at + BLOCK_WORDS + longest - 1]) for lang, parts in waiting.items()
-                      for sequence in [np.concatenate(parts)] for at in range(0, len(sequence), BLOCK_WORDS))
-            for lang, block in blocks:
-                for i, (phrases, counts) in enumerate(phrase_counts(block, words, longest)):
-                    if i == 0:
+            for lang, parts in waiting.items():
+                sequence = np.concatenate(parts)
+                for begin in range(0, len(sequence), BLOCK_WORDS):
+                    phrases, counts = phrase_counts(sequence[begin:begin + BLOCK_WORDS + size - 1], words, size, lang, frequent)
+                    if size == 1:
                         # The empty phrase stands at every word.
                         phrases = pa.concat_arrays([pa.array([""]), phrases])
                         counts = np.concatenate([[counts.sum()], counts])
                     for at in range(0, len(phrases), ROWS):
                         part = phrases[at:at + ROWS]
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(part)), part, pa.array(counts[at:at + ROWS])], schema=schema)
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(part)), part, pa.array(counts[at:at + ROWS])], schema=COUNTS)
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 found = numbers.of_text(text.encode())
-                size += sum(map(len, found)) + 1
+                n_words += sum(map(len, found)) + 1
                 waiting.setdefault(lang, []).extend([*found, np.zeros(1, np.int32)])
-                if size >= BLOCK_WORDS or len(numbers) >= BLOCK_VOCABULARY:
+                if n_words >= BLOCK_WORDS or len(numbers) >= BLOCK_VOCABULARY:
                     yield from counted()
-                    numbers, waiting, size = WordNumbers(), {}, 0
+                    numbers, waiting, n_words = WordNumbers(), {}, 0
         yield from counted()
     return run
 
 
+def _add_up(least: int):
+    """Total counts of phrases that arrive in order, without those below ``least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_row = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if open_row is None else [open_row, batch]).combine_chunks()
+            lang, phrase = (rows[c].chunk(0) for c in ("lang", "phrase"))
+            new = pc.or_(pc.not_equal(phrase[1:], phrase[:-1]), pc.not_equal(lang[1:], lang[:-1]))
+            first = np.flatnonzero(np.concatenate([[True], new.to_numpy(zero_copy_only=False)]))
+            totals = np.add.reduceat(rows["f"].to_numpy(), first)
+            # The last phrase may go on in the next batch.
+            open_row = pa.RecordBatch.from_arrays([lang[first[-1]:][:1], phrase[first[-1]:][:1], pa.array(totals[-1:])], schema=COUNTS)
+            frequent = np.flatnonzero(totals[:-1] >= least)
+            kept = pa.array(first[frequent])
+            yield pa.RecordBatch.from_arrays([lang.take(kept), phrase.take(kept), pa.array(totals[frequent])], schema=COUNTS)
+        if open_row is not None and open_row["f"][0].as_py() >= least:
+            yield open_row
+    return run
+
+
 def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, covered_percent: int = 50,
                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words in each language, by how firmly their words belong together.
@@ -132,9 +200,13 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     phrases gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text != ''")
-    counts = stored(texts.mapInArrow(_count_blocks(longest), "lang string, phrase string, f long")
-                    .groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-                    .where((F.col("f") >= least) | (F.col("phrase") == "")), "phrases-counts")
+    streams, frequent = [], None
+    for words in range(1, longest + 1):
+        streams.append(stored(texts.mapInArrow(_count_blocks(words, frequent), "lang string, phrase string, f long")
+                              .repartition("phrase", "lang").sortWithinPartitions("phrase", "lang")
+                              .mapInArrow(_add_up(least), "lang string, phrase string, f long"), f"phrases-{words}"))
+        frequent = FrequentPhrases(words, streams[-1]) if words < longest else None
+    counts = reduce(DataFrame.union, streams)
 
     size = F.size(F.split("phrase", " "))
     cuts = (counts.withColumn("size", size).where("size > 1")
