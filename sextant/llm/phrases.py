@@ -4,8 +4,8 @@ Counts are kept as streams in phrase order, so that everything beginning alike s
 together, and never as one large table in memory:
 
 1. every task numbers the words of a block of texts alphabetically and sorts its phrases as
-   numbers. It writes each phrase once, with its count, in order. Single words come first, then
-   phrases of two words and so on; a phrase with a part that is not frequent is left out.
+   numbers. It writes each phrase once, with its count, in order. Words and pairs come first, then
+   phrases of three words and so on; a phrase with a part that is not frequent is left out.
 2. the streams of all blocks are merged, which brings equal phrases together; their counts
    are added up, and frequent phrases are kept.
 3. each way to cut a phrase in two gives two shorter phrases. Two merge joins, one ordered by
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -103,46 +104,61 @@ def place(seed, hashes: Iterable[np.ndarray]) -> np.ndarray:
     return (seed % np.uint64(BITS)).astype(np.int64)
 
 
-def phrase_counts(numbers: np.ndarray, words: list[bytes], size: int, lang: str = "",
+class Alphabet:
+    """The words of a block in ascending order, and the place of each word's number in it; place 0 ends a piece."""
+
+    def __init__(self, numbers: WordNumbers, hashed: bool):
+        words = sorted(numbers.keys() - {END})
+        self.places = np.zeros(len(numbers), np.int64)
+        self.places[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))] = np.arange(1, len(words) + 1)
+        self.hashes = word_hashes([END, *words]) if hashed else None
+        self.words = pa.array([END, *words], pa.binary()).cast(pa.string())
+
+
+def phrase_counts(sequence: np.ndarray, alphabet: Alphabet, size: int, lang: str = "",
                   frequent: FrequentPhrases | None = None) -> tuple[pa.Array, np.ndarray]:
     """Phrases of ``size`` words in ascending order, with their counts.
 
-    ``numbers`` is the sequence of words; 0 stands between pieces, ``words[0]`` is not used.
-    Phrases start at one of the first ``BLOCK_WORDS`` words; what follows only completes them.
+    ``sequence`` holds places in the alphabet. Phrases start at one of the first
+    ``BLOCK_WORDS`` words; what follows only completes them.
     """
-    order = np.array([0, *sorted(range(1, len(words)), key=words.__getitem__)])
-    rank = np.empty(len(words), np.int64)
-    rank[order] = np.arange(len(words))
-    sequence = rank[numbers]
-    alphabet = pa.array([words[i] for i in order], pa.binary()).cast(pa.string())
+    words, n_words = alphabet.words, len(alphabet.words)
     n = min(BLOCK_WORDS, len(sequence) - size + 1)
     whole = np.ones(max(n, 0), bool)
     for i in range(size if len(whole) else 0):
         whole &= sequence[i:i + n] > 0
     starts = np.flatnonzero(whole)
     if frequent:
-        hashes = word_hashes(words[i] for i in order)
+        hashes = alphabet.hashes
         for i in range(size - frequent.size + 1):
             starts = starts[frequent.among(lang, [hashes[sequence[starts + i + j]] for j in range(frequent.size)])]
-    phrases, group = None, np.zeros(len(starts), np.int64)
-    for i in range(size):
-        found, group, counts = np.unique(group * len(words) + sequence[starts + i], return_inverse=True, return_counts=True)
-        last = alphabet.take(pa.array(found % len(words)))
-        phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(found // len(words))), last, " ")
+    phrases, group = words, sequence[starts]
+    if size == 1:
+        counts = np.bincount(group, minlength=n_words)
+        found = np.flatnonzero(counts)
+        return phrases.take(pa.array(found)), counts[found]
+    for i in range(1, size):
+        keys = group * n_words + sequence[starts + i]
+        if i < size - 1:
+            found, group = np.unique(keys, return_inverse=True)
+        else:
+            found, counts = np.unique(keys, return_counts=True)
+        phrases = pc.binary_join_element_wise(phrases.take(pa.array(found // n_words)),
+                                              words.take(pa.array(found % n_words)), " ")
     return phrases, counts
 
 
-def _count_blocks(size: int, frequent: FrequentPhrases | None):
-    """Counts of the phrases of ``size`` words in each block of texts."""
+def _count_blocks(sizes: tuple[int, ...], frequent: FrequentPhrases | None):
+    """Counts of the phrases of so many words in each block of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, waiting, n_words = WordNumbers(), {}, 0
 
         def counted():
-            words = list(numbers)
+            alphabet = Alphabet(numbers, frequent is not None)
             for lang, parts in waiting.items():
-                sequence = np.concatenate(parts)
-                for begin in range(0, len(sequence), BLOCK_WORDS):
-                    phrases, counts = phrase_counts(sequence[begin:begin + BLOCK_WORDS + size - 1], words, size, lang, frequent)
+                sequence = alphabet.places[np.concatenate(parts)]
+                for begin, size in product(range(0, len(sequence), BLOCK_WORDS), sizes):
+                    phrases, counts = phrase_counts(sequence[begin:begin + BLOCK_WORDS + size - 1], alphabet, size, lang, frequent)
                     if size == 1:
                         # The empty phrase stands at every word.
                         phrases = pa.concat_arrays([pa.array([""]), phrases])
@@ -200,16 +216,18 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     phrases gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text != ''")
+    n_words = F.size(F.split("phrase", " "))
     streams, frequent = [], None
-    for words in range(1, longest + 1):
-        streams.append(stored(texts.mapInArrow(_count_blocks(words, frequent), "lang string, phrase string, f long")
+    # Hardly any pair has a rare word, so single words and pairs are counted in one pass.
+    for sizes in [(1, 2), *((size,) for size in range(3, longest + 1))]:
+        if sizes[-1] > 2:
+            frequent = FrequentPhrases(sizes[-1] - 1, streams[-1].where(n_words == sizes[-1] - 1))
+        streams.append(stored(texts.mapInArrow(_count_blocks(sizes, frequent), "lang string, phrase string, f long")
                               .repartition("phrase", "lang").sortWithinPartitions("phrase", "lang")
-                              .mapInArrow(_add_up(least), "lang string, phrase string, f long"), f"phrases-{words}"))
-        frequent = FrequentPhrases(words, streams[-1]) if words < longest else None
+                              .mapInArrow(_add_up(least), "lang string, phrase string, f long"), f"phrases-{sizes[-1]}"))
     counts = reduce(DataFrame.union, streams)
 
-    size = F.size(F.split("phrase", " "))
-    cuts = (counts.withColumn("size", size).where("size > 1")
+    cuts = (counts.withColumn("size", n_words).where("size > 1")
             .select("lang", "phrase", "size", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
             .withColumns({"first": F.expr("substring_index(phrase, ' ', k)"), "last": F.expr("substring_index(phrase, ' ', k - size)")}))
     threshold = hot_threshold(counts.count())
