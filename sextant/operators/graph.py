@@ -182,18 +182,18 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
     edges = graph.edges.persist(StorageLevel.MEMORY_AND_DISK)
     attrs = [c for c in graph.vertices.columns if c != "id"]
     try:
-        done = store.latest()
+        # A run with a higher cap may have stored more rounds than this one may use.
+        done = store.latest(within=max_iter)
         if done is None:
-            k, state = 0, store.save(0, v0, {"messages": -1})
-        else:
-            k, state, _ = done
-        while True:
-            if k >= max_iter:
-                if fail_on_cap and state.where("_active").limit(1).count():
-                    raise PregelError(f"still sending messages after {max_iter} rounds")
-                break
+            done = 0, store.save(0, v0, {"messages": -1}), {"messages": -1}
+        k, state, info = done
+        while info["messages"]:
             trips = _active_triplets(edges, state, attrs, active if k > 0 else None)
             msgs = aggregate_messages(trips, merge, to_dst, to_src)
+            if k >= max_iter:
+                if fail_on_cap and msgs.limit(1).count():
+                    raise PregelError(f"still sending messages after {max_iter} rounds")
+                return state.drop("_active"), k
             nxt = (state.drop("_active").join(msgs, "id", "left")
                    .withColumn(value, F.when(F.col("msg").isNotNull(), update(F.col(value), F.col("msg")))
                                .otherwise(F.col(value)))
@@ -201,11 +201,9 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
                    .drop("msg"))
             k += 1
             state = store.save(k, nxt)
-            sent = state.where("_active").limit(1).count()
-            store.save_info(k, {"messages": sent})
-            if not sent:
-                k -= 1  # the last round delivered nothing
-                break
+            info = {"messages": state.where("_active").limit(1).count()}
+            store.save_info(k, info)
+        k -= 1  # the last round delivered nothing
         return state.drop("_active"), k
     finally:
         edges.unpersist()

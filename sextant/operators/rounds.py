@@ -92,14 +92,14 @@ class RoundStore:
         self._written: list[str] = []
         self._folders: dict[int, str] = {}
 
-    def latest(self) -> tuple[int, DataFrame, dict] | None:
-        """The last completed round as ``(round, state, info)``, or None."""
+    def latest(self, within: int | None = None) -> tuple[int, DataFrame, dict] | None:
+        """The last completed round, of those up to ``within``, as ``(round, state, info)``, or None."""
         best = None
         for name in self._fs.children(self.base):
             m = _ROUND_DIR.match(name)
             if m and self._fs.exists(f"{self.base}/{name}/{_MARKER}"):
                 k = int(m.group(1))
-                if best is None or k > best[0]:
+                if (within is None or k <= within) and (best is None or k > best[0]):
                     best = (k, name)
         if best is None:
             return None
