@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.formatting import double_text
-from sextant.operators import components, graph, paths
+from sextant.operators import components, graph, paths, structure
 from sextant.session import job_folder
 from sextant.sources.sinks import write_table, write_text
 from sextant.sources.tables import literal_rows, read_table
@@ -40,6 +40,11 @@ def _graph(spark: SparkSession, folder: str) -> graph.Graph:
     return graph.build_graph(_nodes(spark, folder), _arcs(spark, folder))
 
 
+def _all_ids(spark: SparkSession, folder: str) -> DataFrame:
+    arcs = _arcs(spark, folder)
+    return graph.distinct_ids((_nodes(spark, folder), "id"), (arcs, "src"), (arcs, "dst"))
+
+
 def _seeded_vertices(spark: SparkSession, folder: str) -> DataFrame:
     arcs, start = _arcs(spark, folder), _start(spark, folder)
     return graph.distinct_ids((_nodes(spark, folder), "id"), (arcs, "src"), (arcs, "dst"), (start, "id"))
@@ -70,11 +75,42 @@ def edge_triplets(spark: SparkSession, folder: str) -> DataFrame:
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, component)``: the smallest id linked to each vertex by arcs of any direction and weight."""
     arcs = _arcs(spark, folder)
-    vertices = graph.distinct_ids((_nodes(spark, folder), "id"), (arcs, "src"), (arcs, "dst"))
-    return (vertices.join(components.connected_components(arcs, "src", "dst"), "id", "left")
+    return (_all_ids(spark, folder).join(components.connected_components(arcs, "src", "dst"), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, component)``: the smallest id among the vertices that each vertex reaches and is reached from."""
+    arcs = _arcs(spark, folder)
+    return (_all_ids(spark, folder).join(structure.strong_components(arcs), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
+def pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """``(id, rank)``: share of a random walk over the arcs that each vertex holds in the long run."""
+    return structure.pagerank(_all_ids(spark, folder), _arcs(spark, folder), damping)
+
+
+def minimum_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """``(low_id, high_id, weight)``: the links of least total weight that keep every part connected."""
+    return (structure.spanning_forest(paths.usable_arcs(_arcs(spark, folder)))
+            .select(F.col("a").alias("low_id"), F.col("b").alias("high_id"), "weight"))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, core)``: how deep each vertex lies in the densely linked part of the graph; 0 without neighbours."""
+    found = structure.core_numbers(structure.undirected_links(_arcs(spark, folder)))
+    return _all_ids(spark, folder).join(found, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
+
+
+def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, neighbours, triangles, clustering)``: how closely the neighbours of each vertex are linked."""
+    found = _all_ids(spark, folder).join(structure.triangles(structure.undirected_links(_arcs(spark, folder))), "id", "left")
+    n = F.coalesce("neighbours", F.lit(0))
+    return found.select("id", n.alias("neighbours"), F.coalesce("triangles", F.lit(0)).alias("triangles"),
+                        F.when(n > 1, 2 * F.coalesce("triangles", F.lit(0)) / (n * (n - 1))).alias("clustering"))
+
+
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return graph.out_degrees(_graph(spark, folder))
 
@@ -414,3 +450,11 @@ t AS (
     coalesce(sum(c) FILTER (WHERE dst NOT IN (SELECT id FROM n)), 0) AS unlisted_dst
   FROM r)
 SELECT "check", n::BIGINT AS n FROM (UNPIVOT (SELECT COLUMNS(*)::BIGINT FROM t) ON COLUMNS(*) INTO NAME "check" VALUE n)"""
+
+TRIANGLE_COUNTS_SQL = f"""
+WITH link AS (SELECT DISTINCT src AS a, dst AS b FROM (SELECT src, dst FROM arcs UNION SELECT dst, src FROM arcs) WHERE src <> dst),
+     degree AS (SELECT a AS id, count(*) AS n FROM link GROUP BY a),
+     corner AS (SELECT x.a AS id, count(*) AS t FROM link x JOIN link y ON x.b = y.a JOIN link z ON y.b = z.a AND z.b = x.a
+                WHERE x.b < y.b GROUP BY x.a)
+SELECT v.id, coalesce(n, 0), coalesce(t, 0), CASE WHEN n > 1 THEN 2.0 * coalesce(t, 0) / (n * (n - 1)) END
+FROM ({_VERTICES_SQL}) v LEFT JOIN degree USING (id) LEFT JOIN corner USING (id)"""

@@ -63,6 +63,7 @@ CASES = {
     "minimization_summary": (automata.minimization_summary, automata.MINIMIZATION_SUMMARY_SQL),
     "build_graph_vertices": (graph.build_graph_vertices, graph.BUILD_GRAPH_VERTICES_SQL),
     "edge_triplets": (graph.edge_triplets, graph.EDGE_TRIPLETS_SQL),
+    "triangle_counts": (graph.triangle_counts, graph.TRIANGLE_COUNTS_SQL),
     "min_incoming_candidates": (graph.min_incoming_candidates, graph.MIN_INCOMING_CANDIDATES_SQL),
     "relaxable_arcs": (graph.relaxable_arcs, graph.RELAXABLE_ARCS_SQL),
     "validate_arcs": (graph.validate_arcs, graph.VALIDATE_ARCS_SQL),
