@@ -13,9 +13,9 @@
 A bucket of near copies may hold a large share of all documents, so its pairs are
 never listed. First every member is compared only with the smallest and the largest
 member of its buckets, which joins most of a group through links that are
-confirmed. Then only buckets that still hold several components are looked at, and
-there only members outside the bucket's largest component are compared with the
-others. Two members are left uncompared only if they are in one component already.
+confirmed. Then only members of buckets that still hold several components are looked
+at. Of these, two are compared if they are in different components and share one of
+their rarest shingles, which similar texts always do.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ import hashlib
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sextant.llm.common import map_batches, stored
 from sextant.operators.components import connected_components
+from sextant.operators.joins import hot_threshold, join_group_names
 
 LOW_BITS = 2
 EVEN_BITS = 0x5555555555555555
-RARE = 64  # nodes that share a shingle, up to which their pairs are listed
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,6 +90,30 @@ def estimated_similarity(a: str, b: str, minima: int):
     return (1 - differing / minima - chance) / (1 - chance)
 
 
+def pairs_sharing_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: all pairs of different labels in ``sets (node, label, shingles)`` that may be similar enough.
+
+    Shingles are put in order, the rarest first. Of two sets with a similarity of ``percent``, each lacks at
+    most a fixed share of its own shingles in the other, so they have a shingle in common among the first few
+    of both. Only those few are joined: the number of pairs follows how many sets share the rare shingles, not how
+    many share a bucket. The place of the common shingle and the sizes rule out further pairs.
+    """
+    given = sets.select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = given.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    # More than this many shingles of a set cannot be missing from a similar one.
+    first = F.expr(f"int(size - ceil({percent} * size / 100) + 1)")
+    ordered = (given.join(counts, "shingle").groupBy("node", "label", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered")))
+    few = ordered.select("node", "label", "size", F.posexplode(F.slice("ordered", F.lit(1), first)).alias("place", "rare")).where(
+        "rare.n > 1").select("node", "label", "size", "place", "rare.shingle")
+    x, y = few.alias("x"), few.alias("y")
+    return x.join(y, F.expr(
+        "x.shingle = y.shingle AND x.node < y.node AND x.label != y.label"
+        f" AND {percent} * greatest(x.size, y.size) <= 100 * least(x.size, y.size)"
+        f" AND {100 + percent} * (least(x.size - x.place, y.size - y.place)) >= {percent} * (x.size + y.size)"
+    )).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 32, rows: int = 5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a similarity of ``percent`` or more.
@@ -160,39 +184,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     labelled = (members.select("band", "key", "node").join(found.withColumnRenamed("id", "node"), "node", "left")
                 .select("band", "key", "node", F.coalesce("component", "node").alias("label")))
-    sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest_first = Window.partitionBy("key").orderBy(F.desc("n"), "label")
-    main = (sizes.withColumn("place", F.row_number().over(largest_first))
-            .withColumn("labels", F.count(F.lit(1)).over(Window.partitionBy("key")))
-            .where("place = 1 AND labels > 1").select("key", F.col("label").alias("main")))
-    split = stored(labelled.join(main, "key"), "dedup-split")
-    nodes = split.select("node", "label").distinct()
-    shingles = sets.join(nodes, "node").select("node", "label", F.size("shingles").alias("size"),
-                                               F.explode("shingles").alias("shingle"))
-    seldom = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= RARE).drop("n")
-    rare = stored(shingles.join(seldom, "shingle"), "dedup-rare")
-
-    def pairs(x: DataFrame, y: DataFrame, condition: str) -> DataFrame:
-        """Pairs of different components whose sizes allow a link."""
-        x, y = x.alias("x"), y.alias("y")
-        fitting = f"x.label != y.label AND {percent} * greatest(x.size, y.size) <= 100 * least(x.size, y.size)"
-        return x.join(y, F.expr(f"{condition} AND {fitting}")).select(
-            F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")).distinct()
-
-    sizes = (sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("size"))
-             .join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("rare")), "node", "left")
-             .select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("frequent")))
-    enough = f"{100 + percent} * {{}} >= {percent} * ({{}})"
-    open_members = split.join(sizes, "node")
-    smallest = open_members.groupBy("key").agg(F.min("size").alias("smallest"))
-    open_members = stored(open_members.join(smallest, "key").where(enough.format("frequent", "size + smallest"))
-                          .join(classes.select("node", "keys"), "node"), "dedup-open")
-    # A pair that shares several buckets is listed by the first of them.
-    earlier = "exists(zip_with(slice(x.keys, 1, x.band), slice(y.keys, 1, x.band), (p, q) -> p = q), same -> same)"
-    apart = pairs(rare, rare, "x.shingle = y.shingle AND x.node < y.node").union(
-        pairs(open_members.where("label != main"), open_members,
-              "x.key = y.key AND (y.label = y.main OR x.node < y.node) AND "
-              + enough.format("least(x.frequent, y.frequent)", "x.size + y.size") + f" AND NOT {earlier}")).distinct()
+    mixed = (labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("one"), F.max("label").alias("other"))
+             .where("one < other").select("key", "n"))
+    nodes = stored(join_group_names(labelled, mixed, ["key"], "n", hot_threshold(members.count()))
+                   .select("node", "label").distinct(), "dedup-open")
+    apart = pairs_sharing_rare_shingles(sets.join(nodes, "node"), percent)
     more = stored(confirmed(apart), "dedup-more-links")
     if more.take(1):
         found = connected_components(links.union(more))

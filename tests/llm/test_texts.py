@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sextant.llm import language, secret_scan
 from sextant.llm.common import held_out
 from sextant.llm.decontaminate import benchmark_leaks
-from sextant.llm.dedup import near_duplicates
+from sextant.llm.dedup import near_duplicates, pairs_sharing_rare_shingles
 from sextant.llm.language import fit_languages, identify_languages, read_vocabulary
 from sextant.llm.quality import fit_quality, score_quality
 from sextant.llm.secret_scan import RULES, Scanner, find_secrets, redact_secrets, trigram_query
@@ -80,6 +80,27 @@ def test_near_duplicates_match_all_pairs(spark, words):
     assert sorted(map(tuple, near_duplicates(docs, shingle_words=words).collect())) == plain_components(texts, words)
 
 
+def test_listed_pairs_follow_how_common_values_are(spark):
+    """Forms filled in with common values: all share buckets, hardly any are alike, and no link is lost."""
+    frame = sentence(random.Random(1), 60)
+
+    def forms(n, seed):
+        rng = random.Random(seed)
+        return [" ".join(frame + [f"value{rng.randrange(n // 5)}x{i}" for i in range(12) for _ in range(2)]) for _ in range(n)]
+
+    listed = []
+    for n in (100, 200):
+        texts = forms(n, n)
+        texts[1] = texts[0] + " more"
+        sets = [{" ".join(w) for w in word_sets(t, 2)} for t in texts]
+        table = spark.createDataFrame([(i, i, sorted(s)) for i, s in enumerate(sets)], "node long, label long, shingles array<string>")
+        pairs = {tuple(p) for p in pairs_sharing_rare_shingles(table, 80).collect()}
+        similar = {(a, b) for b in range(n) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+        assert (0, 1) in similar and similar <= pairs
+        listed.append(len(pairs))
+    assert listed[1] < 3 * listed[0] and listed[1] < 200 * 199 / 2 * 0.6
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (0, "A b c d e f")], "doc_id long, text string")
     assert near_duplicates(docs.limit(0)).collect() == []
