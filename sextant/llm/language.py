@@ -11,17 +11,17 @@ piece's expected count over all segmentations.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sextant.llm.common import add_columns, map_batches, sample_share, stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 STRETCH = 40  # letters; longer runs are scored in stretches, which keeps products above underflow
 UNSEEN_LETTER = 1e-7  # probability of a letter that the vocabulary lacks, in every language

@@ -260,7 +260,7 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert model.probabilities[:, :-1].sum(axis=1) == pytest.approx(1)
     found = identify_languages(docs.where(held_out()), model)
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(None,), ("",), ("123 !",), ("the " * 50000,), ("中文" * 100,)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("123 ! ½ ² ① Ⅷ",), ("the " * 50000,), ("中文" * 100,)], "text string")
     rows = identify_languages(odd, model).collect()
     assert [r.lang_pred for r in rows[:4]] == ["und", "und", "und", "en"]
     assert all(0 <= r.score <= 1 for r in rows)
