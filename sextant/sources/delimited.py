@@ -49,8 +49,11 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line)``: the lines of the text files at ``path``, blank lines kept."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """``(line)``: the lines of the text files at ``path``, blank lines kept.
+
+    Only a line feed ends a line; a carriage return before it stays, as in a table of the same lines.
+    """
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:

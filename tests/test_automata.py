@@ -9,6 +9,7 @@ import pytest
 
 from sextant.operators import automata
 from sextant.plans.automata import automaton_from_lines
+from sextant.sources.delimited import parse_edge_lines, read_edges
 
 # Two copies (1, 2 and 3, 4) of one half of an automaton, both entered from state 0.
 F3 = [(0, "a", 1), (0, "b", 3), (1, "a", 2), (1, "b", 1), (2, "a", 0), (2, "b", 2), (3, "a", 4), (3, "b", 3),
@@ -124,3 +125,12 @@ def test_round_cap_and_stored_rounds(spark):
         automata.minimize(t, c, max_rounds=2, job="t-cap")
     # The same tables with rows left out are another input, whatever was stored before.
     assert blocks(automata.minimize(t.where("src > 2"), c.where("state > 2"), max_rounds=3, job="t-cap")) == [[3], [4]]
+
+
+def test_edge_files_load_like_a_table_of_their_lines(spark, tmp_path):
+    """Lines made up for the test; one ends in a carriage return and is malformed either way."""
+    lines = ["0,a,7", "0,b,7\r", "", "1,a,\r2", "2,a,0,more"]
+    (tmp_path / "edges.txt").write_bytes("\n".join(lines).encode())
+    table = parse_edge_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert sorted(read_edges(spark, str(tmp_path)).collect(), key=str) == sorted(table.collect(), key=str)
+    assert table.where("well_formed").count() == 2
