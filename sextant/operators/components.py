@@ -10,7 +10,7 @@ from sextant.sources.sinks import write_table
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Smallest reachable id of every vertex that has a link to another vertex.
+    """Smallest reachable id of every vertex that is linked to a smaller one, directly or not.
 
     Returns ``id`` and ``component``. Direction, repeats, self-links and rows with a
     null end do not matter. Vertices without a link to another one are left out:

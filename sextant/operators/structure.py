@@ -1,4 +1,4 @@
-"""Structure of a graph: cycles, rank, cores, spanning forests and triangles.
+"""Structure of a graph: cycles, rank, cores, spanning forests, bridges and triangles.
 
 All functions take arcs as ``(src, dst, ...)`` and work in rounds of joins and
 aggregations; every round is stored in the session's shared folder, so a lost executor
@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sextant.operators.components import connected_components
 from sextant.operators.graph import Graph, map_vertices, pregel, triplets
 from sextant.operators.joins import KeyedLookup, hot_threshold, join_group_names
+from sextant.operators.paths import shortest_paths
 from sextant.session import job_folder
 from sextant.sources.sinks import write_table
 
@@ -215,3 +217,52 @@ def spanning_forest(arcs: DataFrame) -> DataFrame:
         links = write_table(links.where("x != y").groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
                             .agg(F.min("link").alias("link")), f"{folder}/links-{k}")
     return forest.distinct().select("link.a", "link.b", "link.weight")
+
+
+def bridges(links: DataFrame) -> DataFrame:
+    """``(a, b, cut_off)``: links of ``links (a, b)`` without which their ends are no longer connected.
+
+    ``cut_off`` is the number of vertices in the smaller of the two parts that remain.
+
+    A search from the smallest id of every connected part makes a tree. Every link outside the
+    tree gets a random label of 128 bits, and every vertex the labels of its links combined by XOR. Over
+    all vertices below a tree link, labels of links that stay below it cancel out. What remains is zero only if no
+    other link leads out, so that the tree link is a bridge; by chance it is zero once in 2^128 links.
+
+    The sums over all vertices below another reach twice as far down in each round. The search takes as many
+    rounds as the longest of the shortest ways from its start has links.
+    """
+    folder = job_folder(links.sparkSession, "bridges")
+    links = write_table(links.select("a", "b"), f"{folder}/links")
+    # The components leave out the smallest id of each part.
+    parts = connected_components(links)
+    parts = write_table(parts.union(parts.select("component", "component").distinct()), f"{folder}/parts")
+    n = parts.count()
+    tree, _ = shortest_paths(_both_ways(links).select(F.col("id").alias("src"), F.lit(1.0).alias("weight"), F.col("other").alias("dst")),
+                             parts.where("id = component").select("id", F.lit(0.0).alias("dist")),
+                             fail_on_negative_cycle=False, with_parent=True, job="bridge_search")
+    taken = tree.where("parent IS NOT NULL").select(F.least("id", "parent").alias("a"), F.greatest("id", "parent").alias("b"))
+    labelled = _both_ways(links.join(taken, ["a", "b"], "left_anti")).select(
+        "id", *(F.xxhash64(F.least("id", "other"), F.greatest("id", "other"), F.lit(seed)).alias(f"label_{seed}") for seed in (1, 2)))
+    labels = [F.bit_xor(f"label_{seed}").alias(f"label_{seed}") for seed in (1, 2)]
+    own = labelled.groupBy("id").agg(*labels)
+    state = write_table(tree.select("id", "parent", F.col("parent").alias("above"), F.lit(1).cast("long").alias("size"))
+                        .join(own, "id", "left").fillna(0, ["label_1", "label_2"]), f"{folder}/round-0")
+    k = 0
+    while (lower := state.where("above IS NOT NULL")).take(1):
+        k += 1
+        # `above` lies 2^(k-1) links up, and a row holds the sums over all vertices less far below it.
+        added = lower.groupBy(F.col("above").alias("id")).agg(
+            F.sum("size").alias("more"), *(F.bit_xor(f"label_{seed}").alias(f"more_{seed}") for seed in (1, 2)))
+        higher = (KeyedLookup(lower.select("id", "above"), "above", persist=False)
+                  .join(state.select(F.col("id").alias("above"), F.col("above").alias("next")), "above", table_rows=n).select("id", "next"))
+        state = write_table(
+            state.join(added, "id", "left").join(higher, "id", "left").fillna(0, ["more", "more_1", "more_2"])
+            .select("id", "parent", F.col("next").alias("above"), (F.col("size") + F.col("more")).alias("size"),
+                    *(F.col(f"label_{seed}").bitwiseXOR(F.col(f"more_{seed}")).alias(f"label_{seed}") for seed in (1, 2))),
+            f"{folder}/round-{k}")
+    found = state.where("parent IS NOT NULL AND label_1 = 0 AND label_2 = 0").select("id", "parent", "size").join(parts, "id")
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("n")).withColumn("whole", F.col("n"))
+    return join_group_names(found, sizes, ["component"], "n", hot_threshold(n)).select(
+        F.least("id", "parent").alias("a"), F.greatest("id", "parent").alias("b"),
+        F.least("size", F.col("whole") - F.col("size")).alias("cut_off"))

@@ -97,6 +97,12 @@ def minimum_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.col("a").alias("low_id"), F.col("b").alias("high_id"), "weight"))
 
 
+def bridge_links(spark: SparkSession, folder: str) -> DataFrame:
+    """``(low_id, high_id, cut_off)``: links whose loss splits the network, and the size of the smaller part."""
+    return (structure.bridges(structure.undirected_links(_arcs(spark, folder)))
+            .select(F.col("a").alias("low_id"), F.col("b").alias("high_id"), "cut_off"))
+
+
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, core)``: how deep each vertex lies in the densely linked part of the graph; 0 without neighbours."""
     found = structure.core_numbers(structure.undirected_links(_arcs(spark, folder)))

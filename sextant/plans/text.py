@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators import search, text
+from sextant.operators import search, spelling, text
 from sextant.session import job_folder
 from sextant.sources.sinks import format_report, write_table, write_text
 from sextant.sources.tables import read_table
@@ -124,6 +124,12 @@ def file_line_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- anagrams ----------------------------------------------------------------
 
+def close_spellings(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """Pairs of words at most ``max_distance`` letters apart, with how often each occurs."""
+    words = text.word_count(text_lines(spark, folder)).where("word <> ''")
+    return spelling.close_spellings(words, max_distance)
+
+
 def anagram_signatures(spark: SparkSession, folder: str) -> DataFrame:
     return text.anagram_signatures(text_lines(spark, folder))
 

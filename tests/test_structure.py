@@ -102,3 +102,24 @@ def test_spanning_forest(given):
             x |= y
             group.update(dict.fromkeys(y, x))
     assert sorted(map(tuple, structure.spanning_forest(table).collect())) == sorted(wanted)
+
+
+def test_bridges(given):
+    arcs, table = given
+    near = neighbours(arcs)
+
+    def side(start, gone):
+        seen, todo = {start}, [start]
+        while todo:
+            v = todo.pop()
+            new = {u for u in near[v] if {u, v} != gone} - seen
+            seen |= new
+            todo += new
+        return seen
+
+    wanted = []
+    for a, b in {(min(a, b), max(a, b)) for a in near for b in near[a]}:
+        low = side(a, {a, b})
+        if b not in low:
+            wanted.append((a, b, min(len(low), len(side(b, {a, b})))))
+    assert sorted(map(tuple, structure.bridges(structure.undirected_links(table)).collect())) == sorted(wanted)
