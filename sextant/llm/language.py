@@ -10,9 +10,12 @@ piece's expected count over all segmentations.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import regex
@@ -23,7 +26,7 @@ from sextant.llm.common import add_columns, map_batches, sample_share, stored
 
 LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
-STRETCH = 40  # letters; longer runs are scored in stretches, which keeps products above underflow
+RESCALE = 24  # letters after which the products of a word are scaled, long before they underflow
 UNSEEN_LETTER = 1e-7  # probability of a letter that the vocabulary lacks, in every language
 UNKNOWN = "und"
 
@@ -45,12 +48,6 @@ def words_of(text: str | None) -> list[str]:
     return LETTERS.findall(text.lower()) if text else []
 
 
-def stretches(word: str) -> list[str]:
-    """The word as pieces of the vocabulary see it: marked at its start, cut if very long."""
-    marked = WORD_START + word
-    return [marked[i:i + STRETCH] for i in range(0, len(marked), STRETCH)]
-
-
 def lattice(word: str, pieces: dict[str, int], longest: int) -> list[tuple[int, int, int]]:
     """Every piece in the word as (start, end, piece), by end; -1 stands for an unseen letter."""
     arcs = []
@@ -66,25 +63,30 @@ def lattice(word: str, pieces: dict[str, int], longest: int) -> list[tuple[int,
     return arcs
 
 
-def forward(arcs: list[tuple[int, int, int]], length: int, p: list[float]) -> list[float]:
-    """Total probability of all segmentations up to each position. ``p[-1]`` is the unseen letter's."""
-    alpha = [1.0] + [0.0] * length
-    for start, end, piece in arcs:
-        alpha[end] += alpha[start] * p[piece]
-    return alpha
+def forward(arcs: list[tuple[int, int, int]], p: list[float]) -> list[float]:
+    """Logarithm of the total probability of all segmentations up to each position.
+
+    ``arcs`` are those of :func:`lattice`; ``p[-1]`` is the unseen letter's.
+    """
+    totals = [0.0]
+    for _, ending in groupby(arcs, key=itemgetter(1)):
+        last = totals[-1]
+        totals.append(last + math.log(sum(math.exp(totals[start] - last) * p[piece] for start, _, piece in ending)))
+    return totals
 
 
 def expected_counts(word: str, n: int, pieces: dict[str, int], longest: int, p: list[float],
                     into: dict[int, float]) -> None:
     """Add each piece's expected number of uses in ``n`` copies of the word."""
     arcs = lattice(word, pieces, longest)
-    alpha = forward(arcs, len(word), p)
-    beta = [0.0] * len(word) + [1.0]
+    totals = forward(arcs, p)
+    # Probability that a piece ends at a position, from the last one back.
+    cut = [0.0] * len(word) + [1.0]
     for start, end, piece in reversed(arcs):
-        beta[start] += beta[end] * p[piece]
-    for start, end, piece in arcs:
+        used = math.exp(totals[start] - totals[end]) * p[piece] * cut[end]
+        cut[start] += used
         if piece >= 0:
-            into[piece] = into.get(piece, 0.0) + n * alpha[start] * p[piece] * beta[end] / alpha[-1]
+            into[piece] = into.get(piece, 0.0) + n * used
 
 
 class PieceTree:
@@ -93,6 +95,7 @@ class PieceTree:
     LETTER_BITS = 21
 
     def __init__(self, pieces: dict[str, int]):
+        self.longest = max(map(len, pieces))
         beginnings = sorted({text[:n] for text in pieces for n in range(1, len(text) + 1)})
         node = {text: i for i, text in enumerate(["", *beginnings])}
         steps = np.array([node[text[:-1]] << self.LETTER_BITS | ord(text[-1]) for text in beginnings], np.int64)
@@ -133,27 +136,34 @@ class WordScores(dict):
         first = len(self)
         if first + len(words) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros((first + len(words), self.table.shape[1]))])
-        parts = [(row, part) for row, word in enumerate(words) for part in stretches(word)]
-        lengths = np.array([len(part) for _, part in parts])
+        lengths = np.array([len(word) + 1 for word in words])
         ends = np.cumsum(lengths)
-        letters = np.frombuffer("".join(part for _, part in parts).encode("utf-32-le"), np.uint32).astype(np.int64)
-        part = np.repeat(np.arange(len(parts)), lengths)
-        place = np.arange(len(letters)) - (ends - lengths)[part]
+        letters = np.frombuffer("".join(WORD_START + word for word in words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(words)), lengths)
+        place = np.arange(len(letters)) - (ends - lengths)[word]
 
-        start, length, piece = self.tree.find(letters, lengths[part] - place)
+        start, length, piece = self.tree.find(letters, lengths[word] - place)
         order = np.argsort(place[start], kind="stable")
         start, length, weight = start[order], length[order], self.of_piece[piece[order]]
-        # A part has one entry more than letters: the probability of all segmentations up to there.
-        total = np.zeros((len(letters) + len(parts), self.table.shape[1]))
-        total[ends - lengths + np.arange(len(parts))] = 1
-        begin = start + part[start]
+        # A word has one entry more than letters: the probability of all segmentations up to there.
+        total = np.zeros((len(letters) + len(words), self.table.shape[1]))
+        entry = ends - lengths + np.arange(len(words))
+        total[entry] = 1
+        scores = np.zeros((len(words), self.table.shape[1]))
+        begin = start + word[start]
         bounds = np.searchsorted(place[start], np.arange(lengths.max() + 1)).tolist()
-        for low, high in zip(bounds, bounds[1:]):
-            # Pieces that start at the same letter of their parts never end at the same entry.
+        for at, (low, high) in enumerate(zip(bounds, bounds[1:])):
+            if at and at % RESCALE == 0:
+                # What is reached so far becomes 1 again in the words that go on, and its logarithm is kept.
+                going = np.flatnonzero(lengths > at)
+                scale = total[entry[going] + at]
+                scores[going] += np.log(scale)
+                for ahead in range(self.tree.longest + 1):
+                    inside = lengths[going] >= at + ahead
+                    total[entry[going[inside]] + at + ahead] /= scale[inside]
+            # Pieces that start at the same letter of their words never end at the same entry.
             total[begin[low:high] + length[low:high]] += total[begin[low:high]] * weight[low:high]
-        scores = np.zeros((len(words), self.table.shape[1]))
-        np.add.at(scores, [row for row, _ in parts], np.log(total[ends + np.arange(len(parts))]))
-        self.table[first:first + len(words)] = scores
+        self.table[first:first + len(words)] = scores + np.log(total[entry + lengths])
         self.update(zip(words, range(first, first + len(words))))
 
     def of_texts(self, texts: Iterable[str | None], together: int = 50_000) -> Iterator[np.ndarray | None]:
@@ -231,8 +241,8 @@ def fit_languages(docs: DataFrame, vocabulary: str | None = None, sample_docs: i
 
     def split_words():
         def work(batch):
-            rows = [(lang, part) for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist())
-                    for word in words_of(text) for part in stretches(word)]
+            rows = [(lang, WORD_START + word) for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist())
+                    for word in words_of(text)]
             return {"lang": [r[0] for r in rows], "word": [r[1] for r in rows]}
         return work
 

@@ -1,7 +1,7 @@
 """Text quality from how well good and bad texts help to compress a document.
 
-Two zstandard dictionaries are built, one from texts labelled good and one from
-texts labelled bad. A document is compressed with each, in pieces that all start
+Two zstandard dictionaries of equal size are built, one from texts labelled good and one
+from texts labelled bad. A document is compressed with each, in pieces that all start
 from the dictionary, so that the end of a long text counts as much as its start. The difference
 of the two sizes, divided by the document's own size, tells which kind it resembles. A logistic
 curve, fitted on labelled documents that the dictionaries have not seen, turns the
@@ -17,9 +17,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sextant.llm.common import add_columns, map_batches, sample_share
+from sextant.llm.common import add_columns, map_batches, sample_share, stored
 
-DICTIONARY_BYTES = 112 * 1024
+DICTIONARY_CHARS = 512 * 1024
+PART_CHARS = 500  # a text too long for its dictionary gives parts of about this length
 PIECE_BYTES = 16 * 1024
 LEVEL = 3
 
@@ -42,14 +43,6 @@ def _curve(x):
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def build_dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary, or the texts themselves where there are too few to train on."""
-    if len(texts) >= 500:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
-    share = DICTIONARY_BYTES // max(1, len(texts))
-    return b"".join(t[:share] for t in texts)
-
-
 def size_difference(good: bytes, bad: bytes):
     """A function from a text to its compressed size with ``bad`` less that with ``good``, by byte of text.
 
@@ -87,24 +80,33 @@ def fit_curve(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tuple[flo
     return float(beta[0] / scale), float(beta[1])
 
 
-def spread_parts(text_col: str, longest: int, parts: int = 10) -> Column:
-    """The text, or ``longest`` characters in equal parts spread from its start to its end."""
-    text, size = F.col(text_col), longest // parts
-    step = (F.length(text) - size) / (parts - 1)
+def even_share(lengths: list[int], room: int) -> int:
+    """The most characters that each text may give so that all together give at most ``room`` (at least one each)."""
+    for done, length in enumerate(ordered := sorted(lengths)):
+        if length * (len(ordered) - done) >= room:
+            return max(1, room // (len(ordered) - done))
+        room -= length
+    return max(1, *lengths)
+
+
+def spread_parts(text_col: str, share: int) -> Column:
+    """The text, or ``share`` characters of it in equal parts spread from its start to its end."""
+    text, parts = F.col(text_col), max(1, share // PART_CHARS)
+    size, stretch = share // parts, F.length(text) / parts
     spread = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)),
-                         lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(size)))
-    return F.when(F.length(text) > longest, F.array_join(spread, "")).otherwise(text)
+                         lambda i: F.substring(text, F.floor(i * stretch + (stretch - size) / 2).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) > share, F.array_join(spread, "")).otherwise(text)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, longest: int = 50_000,
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit a model on about ``sample_docs`` documents of each label (1 good, 0 bad).
 
     ``labels`` holds the ids to learn from. Other labels and null ones are passed over;
-    of repeated labels the lowest counts. Half of the documents make the dictionaries, to
-    which a text above ``longest`` characters gives that many, spread over its length; the
-    curve is fitted on the other half, whole. If one of the labels has fewer than two
-    documents, the score is the share of good ones (0.5 without any).
+    of repeated labels the lowest counts. Half of the documents make the dictionaries. Both hold
+    the same number of characters: ``DICTIONARY_CHARS``, or all texts of the label that has fewer.
+    Long texts give equal shares, spread over their length. The curve is fitted on the other half,
+    whole. If one of the labels has fewer than two documents or no text, the score is the share of good ones (0.5 without any).
     """
     known = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
              .agg(F.min(label_col).cast("int").alias("good")))
@@ -113,19 +115,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, lon
         F.lit(min(1.0, sample_docs / counts.get(0, 1))))
     # The sampled ids are few by construction, so the documents stay where they are.
     chosen = F.broadcast(known.where(sample_share(F.col("id"), share)))
-    texts = (docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(chosen, "id"))
-    rows = texts.select("id", "good", spread_parts("text", longest).alias("text")).collect()
-    rows.sort(key=lambda r: (r["id"], r["text"]))
-    ids = [list(dict.fromkeys(r["id"] for r in rows if r["good"] == good)) for good in (0, 1)]
-    if min(map(len, ids)) < 2:
+    texts = stored(docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(chosen, "id"), "quality-sample")
+    lengths = texts.select("id", "good", F.length("text").alias("length")).collect()
+    ids = [sorted({r["id"] for r in lengths if r["good"] == good}) for good in (0, 1)]
+    learnt = {i for own in ids for i in own[::2]}
+    sizes = [[r["length"] for r in lengths if r["good"] == good and r["id"] in learnt] for good in (0, 1)]
+    room = min(DICTIONARY_CHARS, *map(sum, sizes))
+    if min(map(len, ids)) < 2 or not room:
         total = sum(counts.values())
         p = np.clip(counts.get(1, 0) / total, 1e-3, 1 - 1e-3) if total else 0.5
         return QualityModel(b"", b"", 0.0, float(np.log(p / (1 - p))))
 
-    learnt = {i for own in ids for i in own[::2]}
-    bad, good = (build_dictionary([r["text"].encode() for r in rows if r["good"] == label and r["id"] in learnt])
-                 for label in (0, 1))
+    parts = [spread_parts("text", even_share(own, room)) for own in sizes]
+    rows = texts.select("id", "good", F.when(F.col("good") == 1, parts[1]).otherwise(parts[0]).alias("text")).collect()
+    rows.sort(key=lambda r: (r["id"], r["text"]))
+    bad, good = ("".join(r["text"] for r in rows if r["good"] == label and r["id"] in learnt).encode() for label in (0, 1))
     held = docs.sparkSession.sparkContext.broadcast((good, bad, learnt))
 
     def make():

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sextant.llm.packing import pack_documents, piece_lengths
@@ -27,7 +28,24 @@ def documents(spark):
 
 
 def test_longest_first_is_the_textbook_schedule():
-    assert longest_first([(7, 0), (3, 1), (5, 2), (4, 3)], 2) == [0, 0, 1, 1]
+    assert longest_first([(7, 1), (3, 1), (5, 1), (4, 1)], 2) == [[1, 0], [1, 0], [0, 1], [0, 1]]
+    rng = np.random.default_rng(11)
+    for shards in (1, 3, 8):
+        sizes = {int(size): int(n) for size, n in zip(rng.integers(1, 5000, 40) ** 2 // 1000 + 1, rng.integers(1, 90, 40))}
+        loads, plain = [0] * shards, {size: [0] * shards for size in sizes}
+        for size in sorted(sizes, reverse=True):
+            for _ in range(sizes[size]):
+                shard = loads.index(min(loads))
+                loads[shard] += size
+                plain[size][shard] += 1
+        assert longest_first(list(sizes.items()), shards) == list(plain.values())
+
+
+def test_many_small_groups_are_scheduled_by_size(spark):
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 7).cast("int")).alias("text"))
+    texts = texts.withColumn("text", F.concat("text", F.col("doc_id").cast("string")))
+    loads = [r.bytes for r in balance_shards(texts).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(loads) == 8 and max(loads) - min(loads) <= 5  # the smallest groups even out the rest
 
 
 def test_shards_are_balanced_whole_groups_with_gapless_slots(spark):

@@ -235,8 +235,8 @@ def test_counts_after_redaction(spark):
 def test_forward_sums_all_segmentations():
     pieces = {"a": 0, "b": 1, "ab": 2, "aba": 3}
     p = [0.3, 0.2, 0.4, 0.1, 1e-7]
-    total = language.forward(language.lattice("abax", pieces, 3), 4, p)[-1]
-    assert total == pytest.approx((0.3 * 0.2 * 0.3 + 0.4 * 0.3 + 0.1) * 1e-7)
+    total = language.forward(language.lattice("abax", pieces, 3), p)[-1]
+    assert np.exp(total) == pytest.approx((0.3 * 0.2 * 0.3 + 0.4 * 0.3 + 0.1) * 1e-7)
     counts = {}
     language.expected_counts("aba", 2, pieces, 3, p, counts)
     assert counts[3] == pytest.approx(2 * 0.1 / (0.3 * 0.2 * 0.3 + 0.4 * 0.3 + 0.1))
@@ -245,13 +245,21 @@ def test_forward_sums_all_segmentations():
 def test_words_scored_together_match_one_forward_pass_each():
     pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁ab": 4, "aba": 5, "bc": 6}
     p = np.random.default_rng(3).random((2, len(pieces) + 1))
-    words = ["a", "aba", "abcab", "xyz", "é", "ab" * 50, "c" * 41]
+    words = ["a", "aba", "abcab", "xyz", "é", "ab" * 50, "c" * 41, "xaba" * 3000]
     scores = language.WordScores(pieces, p)
     for text, found in zip([*words, " ".join(words), "12", None], scores.of_texts([*words, " ".join(words), "12", None])):
-        parts = [part for word in language.words_of(text) for part in language.stretches(word)]
-        plain = [sum(np.log(language.forward(language.lattice(part, pieces, 3), len(part), row.tolist())[-1])
-                     for part in parts) for row in p]
-        assert found is None if not parts else np.allclose(found, plain)
+        marked = ["▁" + word for word in language.words_of(text)]
+        plain = [sum(language.forward(language.lattice(word, pieces, 3), row.tolist())[-1] for word in marked) for row in p]
+        assert found is None if not marked else np.allclose(found, plain)
+
+
+def test_long_runs_of_letters_are_not_cut():
+    pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3}
+    p = [0.1, 1e-9, 1e-9, 0.5, 1e-7]
+    counts = {}
+    language.expected_counts("▁" + "ab" * 500, 1, pieces, 2, p, counts)
+    assert counts[3] == pytest.approx(500)
+    assert language.forward(language.lattice("▁" + "ab" * 500, pieces, 2), p)[-1] == pytest.approx(np.log(0.1) + 500 * np.log(0.5))
 
 
 def test_languages_of_held_out_documents(spark, data_root):
