@@ -105,7 +105,9 @@ def test_daily_merge_counts_late_rows_once(spark, small, tmp_path):
     assert merge_daily_counts(table, early) == days
     assert totals() == bag(text.word_count(early).collect())
     first = lines.where(utc_day() == days[0])
+    before = set((tmp_path / "counts").glob("data/*/day=*"))
     assert merge_daily_counts(table, early.where(utc_day() != days[0]).union(first)) == [days[0]]
+    assert [p.name for p in set((tmp_path / "counts").glob("data/*/day=*")) - before] == [f"day={days[0]}"]
     assert merge_daily_counts(table, lines) == days[1:]
     assert merge_daily_counts(table, lines) == []
     assert totals() == bag(text.word_count(lines).collect())
