@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sextant.sources.tables import literal_rows
 
 DEFAULT_SHARE = 1e-3
-# Size up to which a table of numbers is broadcast whole.
-BROADCAST_BYTES = 64 << 20
+# Size up to which a table of numbers is broadcast whole. Every broadcast passes through the
+# driver, and a loop makes one in each round, so only small tables go that way.
+BROADCAST_BYTES = 1 << 20
 
 
 def hot_threshold(total_rows: int, share: float = DEFAULT_SHARE, floor: int = 1000) -> int:
@@ -33,8 +34,9 @@ class KeyedLookup:
     """A large fact table joined repeatedly against small-per-key tables on one key.
 
     The facts are split once into rows of hot keys and the rest, and both
-    parts are persisted, so loops that join the same facts every round (arcs
-    by tail, transitions by target) pay for the split once.
+    parts are persisted, the rest partitioned and sorted by key. Loops that join
+    the same facts every round (arcs by tail, transitions by target) pay for that
+    once, and each round moves only the other table.
     """
 
     def __init__(self, facts: DataFrame, key: str, share: float = DEFAULT_SHARE, floor: int = 1000,
@@ -58,9 +60,12 @@ class KeyedLookup:
             self.cold_facts = facts
         if persist:
             # Loops join the same facts every round; a one-off join reads them once.
-            self.cold_facts = self.cold_facts.persist(StorageLevel.MEMORY_AND_DISK)
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.cold_facts = (self.cold_facts.repartition(parts, key).sortWithinPartitions(key)
+                               .persist(StorageLevel.MEMORY_AND_DISK))
             if self.hot_facts is not None:
                 self.hot_facts = self.hot_facts.persist(StorageLevel.MEMORY_AND_DISK)
+        self.sorted = persist
         self.n_rows = total
 
     def join(self, table: DataFrame, table_key: str, table_rows: int | None = None,
@@ -70,7 +75,7 @@ class KeyedLookup:
         When ``table_rows`` is known and the table, at its columns' default widths,
         takes at most ``broadcast_bytes``, it is broadcast whole and no fact row
         moves. Otherwise hot keys meet a broadcast of their
-        table rows and the rest shuffle.
+        table rows and the rest join by shuffle.
         """
         table = table.withColumnRenamed(table_key, self.key) if table_key != self.key else table
         row_bytes = table._jdf.schema().defaultSize()
@@ -79,7 +84,8 @@ class KeyedLookup:
             if self.hot_facts is not None:
                 parts.append(self.hot_facts.join(F.broadcast(table), self.key, how))
         else:
-            parts = [self.cold_facts.join(table, self.key, how)]
+            # Stored facts are ready for a merge join; a broadcast would only load the driver.
+            parts = [self.cold_facts.join(table.hint("merge") if self.sorted else table, self.key, how)]
             if self.hot_facts is not None:
                 hot_rows = table.join(F.broadcast(self.hot_keys), self.key, "left_semi")
                 parts.append(self.hot_facts.join(F.broadcast(hot_rows), self.key, how))
