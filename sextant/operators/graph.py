@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sextant.operators.joins import KeyedLookup
 from sextant.operators.rounds import RoundStore, input_identity
 
 
@@ -149,7 +150,7 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
            merge: Callable[[Column], Column],
            to_dst: Column | None = None, to_src: Column | None = None,
            active: str = "either", max_iter: int = 100, fail_on_cap: bool = True,
-           job: str = "pregel") -> tuple[DataFrame, int]:
+           job: str = "pregel", reads: str = "both") -> tuple[DataFrame, int]:
     """Run a vertex program; return ``(vertices, rounds)``.
 
     ``value`` names the vertex column the program updates. The program is:
@@ -168,18 +169,25 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
     ``fail_on_cap`` is false); ``rounds`` counts the rounds that delivered messages.
     Each round's vertices are stored in the shared folder and a rerun over
     the same inputs resumes. Runs eagerly.
+
+    ``reads`` says whose values the messages are made of. With ``"src"`` (and ``active="out"``)
+    or ``"dst"`` (and ``active="in"``) edges stay where they are and only the values of vertices
+    that may send move; a message that leaves its receiver's value as it was then counts as not sent.
     """
     if active not in ("either", "in", "out", "both"):
         raise ValueError("active must be either, in, out or both")
+    if (reads, active) not in (("src", "out"), ("dst", "in")) and reads != "both":
+        raise ValueError("reads must be both, src with active out, or dst with active in")
     spark = graph.vertices.sparkSession
     v0 = graph.vertices
     if initial_msg is not None:
         v0 = v0.withColumn(value, update(F.col(value), initial_msg))
     v0 = v0.withColumn("_active", F.lit(True))
     program = [to_dst, to_src, merge(F.col("msg")), update(F.col(value), F.col("msg"))]
-    key = [value, *map(str, program), active, input_identity(v0, graph.edges)]
+    key = [value, *map(str, program), active, reads, input_identity(v0, graph.edges)]
     store = RoundStore(spark, job, key)
-    edges = graph.edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges = graph.edges.persist(StorageLevel.MEMORY_AND_DISK) if reads == "both" else None
+    lookup = None if reads == "both" else KeyedLookup(graph.edges, reads)
     attrs = [c for c in graph.vertices.columns if c != "id"]
     try:
         # A run with a higher cap may have stored more rounds than this one may use.
@@ -188,17 +196,21 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
             done = 0, store.save(0, v0, {"messages": -1}), {"messages": -1}
         k, state, info = done
         while info["messages"]:
-            trips = _active_triplets(edges, state, attrs, active if k > 0 else None)
+            if lookup is None:
+                trips = _active_triplets(edges, state, attrs, active if k > 0 else None)
+            else:
+                senders = state.where("_active").select(F.col("id").alias(reads), *[F.col(a).alias(f"{reads}_{a}") for a in attrs])
+                trips = lookup.join(senders, reads)
             msgs = aggregate_messages(trips, merge, to_dst, to_src)
+            received = F.col("msg").isNotNull()
+            new = F.when(received, update(F.col(value), F.col("msg"))).otherwise(F.col(value))
+            nxt = (state.drop("_active").join(msgs.hint("merge"), "id", "left")  # no broadcast in every round
+                   .withColumn("_active", received if lookup is None else received & ~new.eqNullSafe(F.col(value)))
+                   .withColumn(value, new).drop("msg"))
             if k >= max_iter:
-                if fail_on_cap and msgs.limit(1).count():
+                if fail_on_cap and nxt.where("_active").limit(1).count():
                     raise PregelError(f"still sending messages after {max_iter} rounds")
                 return state.drop("_active"), k
-            nxt = (state.drop("_active").join(msgs, "id", "left")
-                   .withColumn(value, F.when(F.col("msg").isNotNull(), update(F.col(value), F.col("msg")))
-                               .otherwise(F.col(value)))
-                   .withColumn("_active", F.col("msg").isNotNull())
-                   .drop("msg"))
             k += 1
             state = store.save(k, nxt)
             info = {"messages": state.where("_active").limit(1).count()}
@@ -206,4 +218,4 @@ def pregel(graph: Graph, value: str, initial_msg: Column | None,
         k -= 1  # the last round delivered nothing
         return state.drop("_active"), k
     finally:
-        edges.unpersist()
+        (edges.unpersist if lookup is None else lookup.release)()

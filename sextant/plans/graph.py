@@ -300,7 +300,7 @@ def vertex_program_rounds(spark: SparkSession, folder: str, source: int = DEFAUL
     """Single-source distances computed by a vertex program (superstep message passing).
 
     Each vertex holds its best known distance; an arc whose tail improved
-    offers ``tail + weight`` to its head when that is lower, offers are merged
+    offers ``tail + weight`` to its head, offers are merged
     with ``min`` and a vertex keeps the lower of its value and the offer. The
     result equals :func:`single_source_distances`; the vertex program is the
     general tool (:func:`sextant.operators.graph.pregel`) this job exercises.
@@ -309,12 +309,12 @@ def vertex_program_rounds(spark: SparkSession, folder: str, source: int = DEFAUL
     usable = paths.usable_arcs(g.edges)
     vertices = g.vertices.select("id", F.when(F.col("id") == F.lit(source), F.lit(0.0))
                                  .otherwise(F.lit(paths.INF)).alias("dist"))
-    offer = F.col("src_dist") + F.col("weight")
+    offer = F.when(F.col("src_dist") < F.lit(paths.INF), F.col("src_dist") + F.col("weight"))
     result, _ = graph.pregel(
         graph.Graph(vertices, usable), "dist", initial_msg=None,
         update=lambda value, msg: F.least(value, msg),
         merge=F.min,
-        to_dst=F.when(offer < F.col("dst_dist"), offer),
+        to_dst=offer, reads="src",
         active="out", max_iter=max_iter, fail_on_cap=True, job="vertex_program_rounds")
     return result.select("id", "dist")
 

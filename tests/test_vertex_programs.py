@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sextant.operators import graph
+from sextant.operators.joins import KeyedLookup
 
 CHAIN = [(i, i + 1) for i in range(5)]
 
@@ -45,3 +46,21 @@ def test_initial_message_and_messages_to_the_source(spark):
                              to_src=F.when(F.col("open") & (F.col("dst_label") > F.col("src_label")), F.col("dst_label")),
                              active="in")
     assert [r.label for r in result.orderBy("id").collect()] == [20, 20, 20, 50, 50, 50]
+
+
+def test_messages_made_of_one_end_move_no_edges(spark):
+    """Messages that leave a value as it was do not keep the program going."""
+    result, rounds = graph.pregel(chain(spark, "one end"), "hops", None, F.least, F.min, to_dst=F.col("src_hops") + 1,
+                                  active="out", reads="src", max_iter=5)
+    assert ([r.hops for r in result.orderBy("id").collect()], rounds) == ([0, 1, 2, 3, 4, 5], 5)
+    with pytest.raises(ValueError):
+        graph.pregel(chain(spark, "one end"), "hops", None, F.least, F.min, to_dst=F.col("src_hops"), reads="src")
+
+
+def test_large_round_tables_are_not_broadcast(spark):
+    table = spark.range(200_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    lookup = KeyedLookup(spark.range(3000).select((F.col("id") % 700).alias("k")), "k")
+    joined = lookup.join(table, "k", table_rows=200_000)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 3000
+    lookup.release()
