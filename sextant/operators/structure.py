@@ -61,15 +61,15 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         if n < before:
             continue
         ids = left.select(F.col("src").alias("id")).distinct()  # every vertex left has an arc out
+        label = F.col("id").bitwiseXOR(F.lit(FLIPS[k % len(FLIPS)]))
         coloured, _ = pregel(
-            map_vertices(Graph(ids, left), label=F.col("id").bitwiseXOR(F.lit(FLIPS[k % len(FLIPS)])),
-                         colour=F.col("id").bitwiseXOR(F.lit(FLIPS[k % len(FLIPS)]))),
-            "colour", None, F.least, F.min, to_dst=F.when(F.col("src_colour") < F.col("dst_colour"), F.col("src_colour")),
+            map_vertices(Graph(ids, left), colour=label), "colour", None, F.least, F.min, to_dst=F.col("src_colour"), reads="src",
             active="out", max_iter=1 << 20, job="strong_components_colours")
-        inside = Graph(coloured, triplets(Graph(coloured, left), ["colour"]).where("src_colour = dst_colour").select("src", "dst"))
+        inside = Graph(coloured, write_table(triplets(Graph(coloured, left), ["colour"]).where("src_colour = dst_colour")
+                                             .select("src", "dst"), f"{folder}/inside-{k}"))
         reached, _ = pregel(
-            map_vertices(inside, found=F.col("label") == F.col("colour")), "found", None, lambda old, new: old | new, F.bool_or,
-            to_src=F.when(F.col("dst_found") & ~F.col("src_found"), F.lit(True)),
+            map_vertices(inside, found=label == F.col("colour")), "found", None, lambda old, new: old | new, F.bool_or,
+            to_src=F.when(F.col("dst_found"), F.lit(True)), reads="dst",
             active="in", max_iter=1 << 20, job="strong_components_members")
         members = reached.where("found").select("id", "colour")
         names = members.groupBy("colour").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("n"))
