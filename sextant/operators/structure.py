@@ -9,6 +9,7 @@ shuffled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ from sextant.sources.sinks import write_table
 FLIPS = (0x5BD1E9955BD1E995, 0x27D4EB2F165667C5, 0x165667B19E3779F9, 0x1B873593CC9E2D51)
 
 
+def _keep(state: DataFrame, path: str) -> DataFrame:
+    """Write a round's vertex table and cache it partitioned by ``id``: all joins of the next round share one shuffle."""
+    parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_table(state, path).repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def undirected_links(arcs: DataFrame) -> DataFrame:
     """``(a, b)`` with ``a < b``: pairs of different vertices joined by an arc of either direction."""
     return (arcs.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
@@ -136,21 +143,31 @@ def core_numbers(links: DataFrame) -> DataFrame:
     """
     folder = job_folder(links.sparkSession, "core_numbers")
     ends = write_table(_both_ways(links), f"{folder}/ends")
-    lookup = KeyedLookup(ends, "other")
-    values = write_table(ends.groupBy("id").agg(F.count(F.lit(1)).alias("core")), f"{folder}/round-0")
-    n, total = values.agg(F.count(F.lit(1)), F.sum("core")).first()
+    values = _keep(ends.groupBy("id").agg(F.count(F.lit(1)).alias("core")), f"{folder}/round-0")
+    total = values.agg(F.sum("core")).first()[0]
+    hubs = F.broadcast(values.where(F.col("core") >= hot_threshold(total or 0)).select("id"))
+    to_hubs = KeyedLookup(ends.join(hubs, "id", "left_semi"), "other")
+    to_others = KeyedLookup(ends.join(hubs, "id", "left_anti"), "other")
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     k, before = 0, None
     while total != before:
         k, before = k + 1, total
-        # A hub's neighbours become one row for each different value before any shuffle.
-        seen = (lookup.join(values.withColumnRenamed("id", "other"), "other", table_rows=n)
-                .groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")))
+        told = values.withColumnRenamed("id", "other")
+        # A hub's neighbours become one row for each different value before they meet.
+        seen = to_others.join(told, "other").select("id", "core", F.lit(1).cast("long").alias("n"))
+        if to_hubs.n_rows:
+            seen = seen.union(to_hubs.join(told, "other").groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")))
+        seen = seen.repartition(parts, "id").groupBy("id", "core").agg(F.sum("n").alias("n"))
         at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
-        values = write_table(seen.withColumn("h", F.least("core", at_least)).groupBy("id").agg(F.max("h").alias("core")),
-                             f"{folder}/round-{k}")
+        last, values = values, _keep(seen.withColumn("h", F.least("core", at_least)).groupBy("id").agg(F.max("h").alias("core")),
+                                     f"{folder}/round-{k}")
         total = values.agg(F.sum("core")).first()[0]
-    lookup.release()
-    return values
+        last.unpersist()
+    cores = write_table(values, f"{folder}/cores")
+    for used in (to_hubs, to_others):
+        used.release()
+    values.unpersist()
+    return cores
 
 
 def triangles(links: DataFrame) -> DataFrame:
