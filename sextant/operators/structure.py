@@ -9,6 +9,7 @@ shuffled.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,42 +98,51 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, error:
 
     Every arc row counts as a link, also repeated ones and loops. Vertices without links
     out share their rank among all. The ranks are a sum of terms, one for each number of links
-    followed; a round adds the next term. If all vertices' terms shrink by factors between ``low``
-    and ``high``, so do all later ones, and the missing rest of a rank lies between two
-    multiples of its last term. The loop ends when these are close enough, and adds their mean.
+    followed; a round makes the next term. What is still missing is close to a mix of the last two terms
+    but one, and least squares find the mix that solves the equations best.
+
+    The loop ends when, after ``k`` terms, no equation is off by more than the share ``error / k`` of
+    the vertex's sum so far. Followed along all further links, such a gap adds at most ``error / k`` of the exact rank for
+    each of the ``k`` terms. A round shuffles only what arrives at the vertices; every third one is stored.
     """
     spark = vertices.sparkSession
     folder = job_folder(spark, "pagerank")
     out = arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("links"))
     n = vertices.count()
-    base = (1 - damping) / max(n, 1)
+    base = F.lit((1 - damping) / max(n, 1))
     lookup = KeyedLookup(arcs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")), "src")
-    state = write_table(vertices.select("id").join(out, "id", "left").withColumns(
-        {"rank": F.lit(base), "term": F.lit(base), "shrunk": F.lit(None).cast("double")}), f"{folder}/round-0")
-    loose, k, rest = F.sum(F.when(F.col("links").isNull(), F.col("term"))), 0, 0.0
-    unlinked = state.agg(loose).first()[0] or 0.0
+    # `rank` is the sum of all terms before `term`.
+    state = _keep(vertices.select("id").join(out, "id", "left").select(
+        "id", "links", F.lit(0.0).alias("rank"), base.alias("term"), F.lit(0.0).alias("last"), F.lit(0.0).alias("older")), f"{folder}/round-0")
+    # The equations' gaps are `term` less a mix of these two, all as shares of the rank.
+    gap, one, two = (x / F.col("rank") for x in (F.col("term"), F.col("last") - F.col("term"), F.col("older") - F.col("last")))
+    loose = F.sum(F.when(F.col("links").isNull(), F.col("term")))
+    unlinked, k, mix = state.agg(loose).first()[0] or 0.0, 0, (0.0, 0.0)
     while n:
         k += 1
         sent = state.where("links IS NOT NULL").select(F.col("id").alias("src"), (F.col("term") / F.col("links")).alias("share"))
-        arrived = (lookup.join(sent, "src", table_rows=n).groupBy(F.col("dst").alias("id"))
+        arrived = (lookup.join(sent, "src").groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("share") * F.col("times")).alias("arrived")))
-        term = damping * (F.coalesce("arrived", F.lit(0.0)) + F.lit(unlinked / n))
-        state = write_table(state.join(arrived, "id", "left").select(
-            "id", "links", (F.col("rank") + term).alias("rank"), term.alias("term"),
-            F.when(F.col("term") > 0, term / F.col("term")).alias("shrunk")), f"{folder}/round-{k}")
-        low, high, last, total, unlinked = state.agg(
-            F.min("shrunk"), F.max("shrunk"), F.max(F.col("term") / F.col("rank")), F.sum("term"), loose).first()
-        unlinked = unlinked or 0.0
-        if high < 1:
-            least, most = low / (1 - low), high / (1 - high)
-            if (most - least) / 2 * last <= error:
-                rest = (most + least) / 2
-                break
-        # Where terms swing for ever, all that is still missing, given to one vertex, is a bound as well.
-        if total * damping / (1 - damping) <= error * base:
+        added = state.join(arrived.hint("merge"), "id", "left").select(
+            "id", "links", (F.col("rank") + F.col("term")).alias("rank"),
+            (damping * (F.coalesce("arrived", F.lit(0.0)) + F.lit(unlinked / n))).alias("term"),
+            F.col("term").alias("last"), F.col("last").alias("older"))
+        before, state = state, _keep(added, f"{folder}/round-{k}") if k % 3 == 0 else added.persist(StorageLevel.MEMORY_AND_DISK)
+        unlinked, gg, g1, g2, s11, s12, s22 = (x or 0.0 for x in state.agg(
+            loose, *(F.sum(x * y) for x, y in ((gap, gap), (gap, one), (gap, two), (one, one), (one, two), (two, two)))).first())
+        before.unpersist()
+        if k == 1:
+            continue
+        mix = [float(x) for x in np.linalg.lstsq(np.array([[s11, s12], [s12, s22]]), np.array([g1, g2]), rcond=None)[0]]
+        # The largest gap is at least the root of the mean square, which needs no further look at the table.
+        square = gg - mix[0] * g1 - mix[1] * g2
+        if square <= n * (error / k) ** 2 and state.agg(F.max(F.abs(gap - mix[0] * one - mix[1] * two))).first()[0] <= error / k:
             break
+    ranks = write_table(state.select("id", (F.col("rank") + mix[0] * F.col("last") + mix[1] * F.col("older")).alias("rank")),
+                        f"{folder}/ranks")
     lookup.release()
-    return state.select("id", (F.col("rank") + F.lit(rest) * F.col("term")).alias("rank"))
+    state.unpersist()
+    return ranks
 
 
 def core_numbers(links: DataFrame) -> DataFrame:

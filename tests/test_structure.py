@@ -123,3 +123,15 @@ def test_bridges(given):
         if b not in low:
             wanted.append((a, b, min(len(low), len(side(b, {a, b})))))
     assert sorted(map(tuple, structure.bridges(structure.undirected_links(table)).collect())) == sorted(wanted)
+
+
+def test_pagerank_ends_soon_where_terms_shrink_unevenly(spark, monkeypatch):
+    # The loop at vertex 1 keeps its share for ever; vertex 2 gets only what is dealt out to all.
+    joined = []
+    join = structure.KeyedLookup.join
+    monkeypatch.setattr(structure.KeyedLookup, "join", lambda *a, **kw: joined.append(1) or join(*a, **kw))
+    ranks = structure.pagerank(spark.createDataFrame([(1,), (2,)], "id long"), spark.createDataFrame([(1, 1)], "src long, dst long"))
+    # rank(2) = 0.075 + 0.85 * rank(2) / 2
+    low = 0.075 / (1 - 0.85 / 2)
+    assert {r.id: r.rank for r in ranks.collect()} == pytest.approx({1: 1 - low, 2: low}, rel=2e-4)
+    assert len(joined) <= 10
