@@ -156,3 +156,17 @@ def test_large_text_file_is_numbered_across_blocks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.line for r in sorted(rows, key=lambda r: r.line_no) if r.path.endswith("a.txt")] == expected
     assert sorted((r.line_no, r.line) for r in rows if r.path.endswith("b.txt")) == [(1, "one"), (2, ""), (3, "three")]
+
+
+def test_many_small_text_files_share_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(300):
+        (tmp_path / "in" / f"{i}.txt").write_text("".join(f"{i} {k}\n" for k in range(1, i % 4 + 2)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        rows = read_numbered_lines(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert bag((r.line_no, r.line) for r in rows) == bag((k, f"{i} {k}") for i in range(300) for k in range(1, i % 4 + 2))
+    assert len(list((tmp_path / "work").glob("part-*"))) <= 4 * spark.sparkContext.defaultParallelism
